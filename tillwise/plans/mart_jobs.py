@@ -244,11 +244,12 @@ ARTICLE_GROUP_SQL = """article AS (
 # Price converted by the map rule to BYN (rates rounded to 2 decimals, factor 1 without
 # usable rates), and by the JSON-path rule to BYN as a double.
 RATE_TEXT_SQL = "replace(upper(current_exchange_rate), '''', '\"')"
-MAP_RATES_VALID_SQL = f"""(json_valid({RATE_TEXT_SQL}) AND json_type({RATE_TEXT_SQL}) = 'OBJECT'
-  AND coalesce(list_bool_and(list_transform(json_keys({RATE_TEXT_SQL}), lambda k:
+MAP_RATES_VALID_SQL = f"""(CASE WHEN NOT coalesce(json_valid({RATE_TEXT_SQL}), false) THEN false
+  WHEN json_type({RATE_TEXT_SQL}) <> 'OBJECT' THEN false
+  ELSE coalesce(list_bool_and(list_transform(json_keys({RATE_TEXT_SQL}), lambda k:
       json_type({RATE_TEXT_SQL}, '$."' || k || '"') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'VARCHAR')
       AND abs(round(TRY_CAST(json_extract_string({RATE_TEXT_SQL}, '$."' || k || '"') AS DECIMAL(38,10)), 2))
-          <= 9999.99)), true))"""
+          <= 9999.99)), true) END)"""
 MAP_PRICE_BYN_SQL = f"""CASE WHEN currency IS NULL OR currency = 'BYN' THEN CAST(price AS DECIMAL(28,16))
   ELSE CAST(round(price * coalesce(CASE WHEN {MAP_RATES_VALID_SQL} THEN CAST(round(
       CAST(json_extract_string({RATE_TEXT_SQL}, '$.BYN') AS DECIMAL(38,10)), 2) AS DECIMAL(6,2)) END,
