@@ -19,7 +19,10 @@ from tillwise.operators.dimensions import (article_groups, known_article_ids, kn
 from tillwise.operators.month_features import with_part_date
 from tillwise.operators.ordering import running_total
 from tillwise.plans import marts
-from tillwise.plans.mart_jobs import DEFAULT_LEVEL, DEFAULT_PART_DATE, DEFAULT_TARGET
+from tillwise.plans.mart_jobs import (ARTICLE_GROUP_SQL, DEFAULT_LEVEL, DEFAULT_PART_DATE,
+                                      DEFAULT_TARGET, JSON_PRICE_BYN_SQL, MAP_PRICE_BYN_SQL,
+                                      MAP_RATES_VALID_SQL, MART_BASIC_ALL_MONTHS_SQL,
+                                      MART_HISTORY_ALL_MONTHS_SQL, SHOPPER_ROW_SQL)
 from tillwise.sources import catalog, tables
 
 
@@ -293,10 +296,6 @@ def purchases_in_currency_json(spark: SparkSession, folder: str, target: str = D
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over views named purchases, shoppers and articles.
 
-from tillwise.plans.mart_jobs import (ARTICLE_GROUP_SQL, JSON_PRICE_BYN_SQL,  # noqa: E402
-                                      MAP_PRICE_BYN_SQL, MAP_RATES_VALID_SQL, MART_BASIC_ALL_MONTHS_SQL,
-                                      MART_HISTORY_ALL_MONTHS_SQL, SHOPPER_ROW_SQL)
-
 CHANNEL_MONTHLY_SALES_SQL = """
 SELECT last_day(t_dat) AS part_date, sales_channel_id, count(*) AS number_of_articles,
        CAST(sum(price) AS DECIMAL(38,16)) AS transaction_amount, count(DISTINCT customer_id) AS customers

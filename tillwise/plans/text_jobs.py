@@ -159,3 +159,5 @@ LEFT JOIN (SELECT file_name, count(*) AS tokens, count(DISTINCT word) AS distinc
 WORD_COUNTS_RAW_SQL = """
 SELECT word, count(*) AS count FROM (SELECT unnest(string_split(value, ' ')) AS word FROM lyric_lines)
 GROUP BY word"""
+
+LOAD_LYRIC_TABLE_SQL = "SELECT value AS line FROM lyric_lines"

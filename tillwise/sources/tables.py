@@ -56,3 +56,14 @@ def articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def lyric_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "lyric_lines")
+
+
+def stream_source(path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for reading ``path`` as a file stream.
+
+    A stream source watches a folder. A table stored as a single file is watched through
+    its parent folder, restricted to that file's name.
+    """
+    if "://" not in path and os.path.isfile(path):
+        return os.path.dirname(path) or ".", os.path.basename(path)
+    return path, None
