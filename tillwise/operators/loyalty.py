@@ -37,15 +37,20 @@ def attach_prior_months(mart: DataFrame, activity: DataFrame | None, lookback: i
             .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long")))
 
 
-def consecutive_loyalty(prior: str, part_date: str, first_month) -> F.Column:
-    """1 when active in both previous months, with a warm-up for the first two months.
+def consecutive_loyalty(df: DataFrame, prior: str, part_date: str, first_month,
+                        name: str = "customer_loyalty") -> DataFrame:
+    """Add ``name``: 1 when active in both previous months, with a warm-up for the
+    dataset's first two months (first month: loyal; second month: one active month).
 
-    ``first_month`` is the last day of the earliest month counted (a Column).
+    ``first_month`` is the last day of the earliest month counted (a Column, typically a
+    scalar subquery); it is evaluated once, as a month offset column.
     """
-    p, d = F.col(prior), F.col(part_date)
-    second = F.last_day(F.add_months(first_month, 1))
-    loyal = (p == 2) | (d == first_month) | ((d == second) & (p == 1))
-    return F.when(loyal, F.lit(1)).otherwise(F.lit(0)).cast("int")
+    since = month_index(F.col(part_date)) - month_index(first_month)
+    tagged = df.withColumn("_months_since_first", since)
+    p, k = F.col(prior), F.col("_months_since_first")
+    loyal = (p == 2) | (k == 0) | ((k == 1) & (p == 1))
+    return (tagged.withColumn(name, F.when(loyal, F.lit(1)).otherwise(F.lit(0)).cast("int"))
+            .drop("_months_since_first"))
 
 
 def data_months(rows: DataFrame) -> DataFrame:

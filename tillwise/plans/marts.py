@@ -161,8 +161,7 @@ def mart_thirds(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame,
     mart = _with_profile(feats.where(F.col("known_rows") > 0), shoppers)
     activity = customer_months(dated_rows(purchases, extend_back(months, 2), ("t_dat", "customer_id")))
     mart = attach_prior_months(mart, activity, 2)
-    mart = mart.withColumn("customer_loyalty",
-                           consecutive_loyalty("prior_months", "part_date", first_data_month(purchases)))
+    mart = consecutive_loyalty(mart, "prior_months", "part_date", first_data_month(purchases))
     return _finish(mart, schemas.MART_THIRDS)
 
 
@@ -172,7 +171,7 @@ def mart_history(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame)
     mart = _with_profile(feats.where(F.col("known_rows") > 0), shoppers)
     mart = attach_prior_months(mart, None, 2)
     first = mart.select(F.min("part_date")).scalar()
-    mart = mart.withColumn("customer_loyalty", consecutive_loyalty("prior_months", "part_date", first))
+    mart = consecutive_loyalty(mart, "prior_months", "part_date", first)
     return _finish(mart, schemas.MART_THIRDS)
 
 
