@@ -45,10 +45,10 @@ def read_text_lines(spark: SparkSession, folder: str, glob: str = "*.txt") -> Da
     whole so that its lines keep their order; a trailing line break ends the last line
     rather than opening an empty one.
     """
-    files = (spark.read.option("wholetext", True).option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", True).text(folder)
+    files = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+             .text(folder, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_name"), "value"))
-    body = F.regexp_replace("value", r"\r?\n$", "")
+    body = F.regexp_replace("value", r"\r?\n\z", "")
     lines = files.select("file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "value"))
     return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "value")
 
