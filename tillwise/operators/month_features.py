@@ -102,3 +102,14 @@ def offers_features(rows: DataFrame) -> DataFrame:
 def customer_months(rows: DataFrame) -> DataFrame:
     """Distinct (customer_id, part_date) pairs: the months in which a customer was active."""
     return rows.select("customer_id", "part_date").distinct()
+
+
+def tag_top_article(rows: DataFrame, null_prices: str = "last") -> DataFrame:
+    """Every row with its customer-month's top article as ``most_exp_article_id``.
+
+    The top article comes from one grouped aggregation and is joined back on the
+    (part_date, customer_id) key, so a customer with many rows is never ranked in one task.
+    """
+    top = rows.groupBy("part_date", "customer_id").agg(
+        top_article(F.col("price"), F.col("t_dat"), F.col("article_id"), null_prices).alias("most_exp_article_id"))
+    return rows.join(top, ["part_date", "customer_id"], "left")

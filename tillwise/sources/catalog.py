@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -72,3 +74,20 @@ def insert_overwrite(df: DataFrame, table: str) -> DataFrame:
             for src, dst in zip(df.columns, target.schema.fields)]
     df.select(*cast).write.insertInto(table, overwrite=True)
     return df.sparkSession.table(table)
+
+
+@contextmanager
+def staged_view(df: DataFrame, name: str, materialize: bool = False):
+    """Name an intermediate result for SQL while a block runs, then drop it.
+
+    With ``materialize`` the result is computed once and kept for the block's several
+    readers (storage spills to disk when memory is short); otherwise it stays lazy.
+    """
+    staged = df.persist() if materialize else df
+    staged.createOrReplaceTempView(name)
+    try:
+        yield staged
+    finally:
+        df.sparkSession.catalog.dropTempView(name)
+        if materialize:
+            staged.unpersist()

@@ -33,6 +33,11 @@ def read_csv_text(spark: SparkSession, paths) -> DataFrame:
     return spark.read.options(**_CSV_OPTIONS).csv(list(paths) if not isinstance(paths, str) else paths)
 
 
+def read_delimited(spark: SparkSession, path, schema: StructType, sep: str = ",") -> DataFrame:
+    """Delimited text bound by position with no header handling and no quoting at all."""
+    return spark.read.schema(schema).option("header", False).option("quote", "").option("sep", sep).csv(path)
+
+
 def read_csv_inferred(spark: SparkSession, path) -> DataFrame:
     """A CSV with a header, column types inferred from the values (a full extra pass)."""
     return spark.read.options(**_CSV_OPTIONS).option("inferSchema", True).csv(path)
