@@ -130,3 +130,14 @@ def test_shopper_with_repeated_id_uses_greatest_age(spark, inputs):
     got = _by_customer(marts.mart_basic(inputs[0], s, inputs[2], DEC), CORE)
     assert got["c5"][0] == "R" and got["c1"][0] == "S"
     assert got["c1"][3] == 4  # a repeated shopper id never duplicates purchase rows
+
+
+def test_all_targets_in_one_pass_equals_each_target(spark, inputs):
+    # Made-up rate texts with several codes, and rows in several currencies.
+    p = fx.purchases(spark, currency="EUR", rates='{"byn": 3.1, "usd": 1.15, "pln": 4.3}')
+    p = p.withColumn("currency", marts.F.when(p.id % 3 == 0, "USD").when(p.id % 3 == 1, "PLN").otherwise("EUR"))
+    targets = ["USD", "EUR", "BYN", "PLN"]
+    together = marts.mart_currency_targets(p, inputs[1], inputs[2], targets, DEC)
+    one_by_one = [r for t in targets for r in marts.mart_currency(p, inputs[1], inputs[2], t, DEC).collect()]
+    assert sorted(together.collect()) == sorted(one_by_one)
+    assert together.where("dm_currency = 'BYN' AND customer_id = 'c5'").first()["transaction_amount"] == Decimal("1.55")

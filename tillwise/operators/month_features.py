@@ -48,15 +48,16 @@ def busiest_third(s1: Column, s2: Column, s3: Column) -> Column:
             .when(s3 == top, F.lit(3)).cast("int"))
 
 
-def basic_features(rows: DataFrame, price: str = "price") -> DataFrame:
+def basic_features(rows: DataFrame, price: str = "price", extra_keys=()) -> DataFrame:
     """Core mart features over kept rows (known customer and article).
 
     ``rows`` carries part_date, customer_id, t_dat, article_id, product_group_name and
     the price column. Amount sums non-NULL prices (NULL if all are NULL); the top
-    article ranks NULL prices last; counts include repeated rows.
+    article ranks NULL prices last; counts include repeated rows. ``extra_keys`` adds
+    grouping columns (such as a target currency) in front of the customer-month.
     """
     p = F.col(price)
-    return rows.groupBy("part_date", "customer_id").agg(
+    return rows.groupBy(*extra_keys, "part_date", "customer_id").agg(
         F.sum(p).alias("transaction_amount"),
         top_article(p, F.col("t_dat"), F.col("article_id"), "last").alias("most_exp_article_id"),
         F.count(F.lit(1)).alias("number_of_articles"),

@@ -105,12 +105,8 @@ def mart_currency_month_all_targets(spark: SparkSession, folder: str, part_date=
     """
     from tillwise.functions.currency import SUPPORTED_CURRENCIES
     p, s, a = _inputs(spark, folder)
-    months = marts.month_range(part_date)
     out = output_dir or scratch_path(spark, "mart_currency_all_targets")
-    union = None
-    for target in SUPPORTED_CURRENCIES:
-        one = marts.mart_currency(p, s, a, target, months)
-        union = one if union is None else union.unionByName(one)
+    union = marts.mart_currency_targets(p, s, a, SUPPORTED_CURRENCIES, marts.month_range(part_date))
     files.write_partitioned_csv(union, out, PARTITIONS)
     return read_back(spark, out, schemas.MART_CURRENCY, partitioned=True)
 
@@ -180,7 +176,8 @@ def mart_basic_all_months(spark: SparkSession, folder: str, output_dir: str | No
     """The basic mart for every month, stored as Parquet partitioned by part_date."""
     p, s, a = _inputs(spark, folder)
     out = output_dir or scratch_path(spark, "mart_basic_all_months")
-    marts.mart_basic(p, s, a).write.mode("overwrite").partitionBy("part_date").parquet(out)
+    mart = files.clustered_for_partitions(marts.mart_basic(p, s, a), ["part_date"])
+    mart.write.mode("overwrite").partitionBy("part_date").parquet(out)
     return spark.read.parquet(out).select(*[F.col(f.name).cast(f.dataType) for f in schemas.MART_BASIC.fields])
 
 
@@ -189,7 +186,7 @@ def mart_currency_all_months(spark: SparkSession, folder: str, target: str = DEF
     """The currency mart for every month in one target, replacing only the months written."""
     p, s, a = _inputs(spark, folder)
     out = output_dir or scratch_path(spark, "mart_currency_all_months")
-    mart = marts.mart_currency(p, s, a, target)
+    mart = files.clustered_for_partitions(marts.mart_currency(p, s, a, target), PARTITIONS)
     (mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(out))
     return (spark.read.parquet(out).where(F.col("dm_currency") == target)
@@ -215,7 +212,7 @@ def mart_history_all_months(spark: SparkSession, folder: str, table: str | None
 def _store_in_scratch(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     out = scratch_path(spark, name)
     cols = df.columns
-    df.write.mode("overwrite").partitionBy("part_date").parquet(out)
+    files.clustered_for_partitions(df, ["part_date"]).write.mode("overwrite").partitionBy("part_date").parquet(out)
     return spark.read.parquet(out).select(*cols)
 
 

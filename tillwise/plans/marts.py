@@ -105,10 +105,27 @@ def mart_basic(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame, m
 def mart_currency(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame, target: str,
                   months=None) -> DataFrame:
     """The basic mart on prices converted to ``target`` by the map rule, plus dm_currency."""
-    check_target(target)
-    price = convert_price_map(F.col("price"), F.col("currency"), F.col("current_exchange_rate"), target)
-    rows = kept_rows(purchases, articles, months, price, extra=("currency", "current_exchange_rate"))
-    feats = basic_features(rows).withColumn("dm_currency", F.lit(target))
+    return mart_currency_targets(purchases, shoppers, articles, [target], months)
+
+
+def mart_currency_targets(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame, targets,
+                          months=None) -> DataFrame:
+    """The currency mart for several targets from one scan and one aggregation.
+
+    Each kept row is repeated once per target (a generator over a fixed list, not a
+    join) and converted for that target; the aggregation groups by target as well.
+    """
+    targets = [check_target(t) for t in targets]
+    rows = kept_rows(purchases, articles, months, extra=("currency", "current_exchange_rate"))
+    if len(targets) == 1:
+        rows = rows.withColumn("dm_currency", F.lit(targets[0]))
+    else:
+        rows = rows.withColumn("dm_currency", F.explode(F.array(*[F.lit(t) for t in targets])))
+    converted = F.lit(None).cast(schemas.CONVERTED_PRICE)
+    for t in targets:
+        converted = F.when(F.col("dm_currency") == t, convert_price_map(
+            F.col("price"), F.col("currency"), F.col("current_exchange_rate"), t)).otherwise(converted)
+    feats = basic_features(rows.withColumn("price", converted), extra_keys=("dm_currency",))
     return _finish(_with_profile(feats, shoppers), schemas.MART_CURRENCY)
 
 

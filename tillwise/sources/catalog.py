@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.sources.files import clustered_for_partitions
+
 
 class SchemaViolation(ValueError):
     """Raised when input values do not fit the declared schema of a staging table."""
@@ -43,7 +45,10 @@ def stage_table(df: DataFrame, schema: StructType, table: str,
     bad = violations(df, schema)
     if bad:
         raise SchemaViolation(f"values do not fit the schema of {table}: {bad}")
-    writer = conform(df, schema).write.mode("overwrite").format("parquet")
+    typed = conform(df, schema)
+    if partition_by:
+        typed = clustered_for_partitions(typed, partition_by)
+    writer = typed.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
@@ -52,6 +57,8 @@ def stage_table(df: DataFrame, schema: StructType, table: str,
 
 def create_table_as(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
     """Store a query result as table ``table``, replacing it as a whole."""
+    if partition_by:
+        df = clustered_for_partitions(df, partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -69,9 +69,19 @@ def write_single_csv(df: DataFrame, path: str, sort_by=None) -> None:
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+def clustered_for_partitions(df: DataFrame, partition_cols, within=("customer_id",)) -> DataFrame:
+    """Range-partition rows on the output partition columns plus a finer key.
+
+    Each task then holds a contiguous slice of one or two output partitions: few files
+    per task, and a large month is still split across many tasks.
+    """
+    keys = list(partition_cols) + [c for c in within if c in df.columns]
+    return df.repartitionByRange(*keys)
+
+
 def write_partitioned_csv(df: DataFrame, path: str, partition_cols=("part_date",)) -> None:
     """Write one CSV folder per partition value, replacing only the partitions written."""
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    (clustered_for_partitions(df, partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").options(**_CSV_OPTIONS)
      .partitionBy(*partition_cols).csv(path))
 
