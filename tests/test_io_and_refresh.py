@@ -111,3 +111,13 @@ def test_export_is_an_exact_equality_on_part_date(spark, workdir):
     assert refresh.export_month(stored, "2018-12-30", out).count() == 0
     assert refresh.export_month(stored, "2018-12-31", out).count() == 5
     assert files.read_csv_typed(spark, out, schemas.MART_THIRDS).count() == 5
+
+
+def test_csv_keeps_surrounding_spaces(spark, workdir):
+    # Made-up values with leading and trailing spaces, as product groups can carry.
+    df = spark.createDataFrame([(1, "Shoes "), (2, " Tops"), (3, ""), (4, None)], "k int, g string")
+    out = os.path.join(workdir, "spaces")
+    files.write_single_csv(df, out, sort_by=["k"])
+    schema = StructType([StructField("k", StringType()), StructField("g", StringType())])
+    back = files.read_csv_typed(spark, out, schema).collect()
+    assert [r["g"] for r in back] == ["Shoes ", " Tops", "", None]

@@ -51,7 +51,7 @@ def require_purchases(purchases: DataFrame, month_ends) -> None:
 def read_back(spark: SparkSession, path: str, schema, partitioned: bool = False) -> DataFrame:
     """Read a CSV output under its schema (partition columns come from the folders)."""
     if partitioned:
-        return spark.read.option("header", True).option("escape", '"').csv(path).select(
+        return spark.read.options(**files.CSV_READ_OPTIONS).csv(path).select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return files.read_csv_typed(spark, path, schema)
 

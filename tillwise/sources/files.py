@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_CSV_OPTIONS = {"header": "true", "escape": '"'}
+# Header row, doubled-quote escaping, and values kept byte for byte: no trimming of
+# leading or trailing white space on write or read.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+_CSV_OPTIONS = CSV_OPTIONS
+# Files written here hold NULL as an empty unquoted field and the empty string as "".
+# Reading with a null marker that never occurs keeps the two apart: an unquoted empty
+# field maps to the marker and then to NULL, a quoted one stays the empty string.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def read_csv_typed(spark: SparkSession, path, schema: StructType,
@@ -19,18 +27,18 @@ def read_csv_typed(spark: SparkSession, path, schema: StructType,
     With ``fail_fast`` such a value fails the read instead.
     """
     mode = "FAILFAST" if fail_fast else "PERMISSIVE"
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", mode).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("mode", mode).csv(path)
 
 
 def read_csv_columns(spark: SparkSession, path, types: dict[str, str]) -> DataFrame:
     """Only the named columns of a CSV with a header, each cast to its type."""
-    raw = spark.read.options(**_CSV_OPTIONS).csv(path)
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     return raw.select(*[F.col(name).try_cast(dtype).alias(name) for name, dtype in types.items()])
 
 
 def read_csv_text(spark: SparkSession, paths) -> DataFrame:
     """Several CSV files with headers read as one table, every column as text."""
-    return spark.read.options(**_CSV_OPTIONS).csv(list(paths) if not isinstance(paths, str) else paths)
+    return spark.read.options(**CSV_READ_OPTIONS).csv(list(paths) if not isinstance(paths, str) else paths)
 
 
 def read_delimited(spark: SparkSession, path, schema: StructType, sep: str = ",") -> DataFrame:
@@ -40,7 +48,7 @@ def read_delimited(spark: SparkSession, path, schema: StructType, sep: str = ","
 
 def read_csv_inferred(spark: SparkSession, path) -> DataFrame:
     """A CSV with a header, column types inferred from the values (a full extra pass)."""
-    return spark.read.options(**_CSV_OPTIONS).option("inferSchema", True).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", True).csv(path)
 
 
 def read_text_lines(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:

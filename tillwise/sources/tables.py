@@ -28,7 +28,8 @@ def table_path(folder: str, name: str) -> str:
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet or CSV table and bind its columns by name to ``schema``."""
     if path.endswith(".csv") or path.rstrip("/").endswith("_csv"):
-        return (spark.read.schema(schema).option("header", True).option("escape", '"')
+        from tillwise.sources.files import CSV_READ_OPTIONS
+        return (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
                 .option("mode", "PERMISSIVE").csv(path))
     raw = spark.read.parquet(path)
     present = set(raw.columns)
