@@ -121,3 +121,14 @@ def test_csv_keeps_surrounding_spaces(spark, workdir):
     schema = StructType([StructField("k", StringType()), StructField("g", StringType())])
     back = files.read_csv_typed(spark, out, schema).collect()
     assert [r["g"] for r in back] == ["Shoes ", " Tops", "", None]
+
+
+def test_basic_purchases_from_csv_by_header(spark, workdir):
+    # Made-up raw rows; the price of 100.5 does not fit two integer digits.
+    path = os.path.join(workdir, "purchases.csv")
+    _write_csv(path, "id,t_dat,customer_id,article_id,price,sales_channel_id,currency,current_exchange_rate\n"
+                     '1,2018-12-01,c1,7,0.25,2,USD,"{""byn"":2}"\n2,2018-12-02,c2,8,100.5,1,,\n')
+    rows = staging.read_purchases_basic(spark, path).collect()
+    assert [(r["customer_id"], r["article_id"], r["price"]) for r in rows] == [
+        ("c1", 7, Decimal("0.25")), ("c2", 8, None)]
+    assert rows[0]["t_dat"] == dt.date(2018, 12, 1)

@@ -154,10 +154,17 @@ def run_mart_month_thirds(spark: SparkSession, part_date, input_dir: str, output
 
 
 def mart_month_thirds(spark: SparkSession, folder: str, part_date=DEFAULT_PART_DATE,
-                      output_path: str | None = None) -> DataFrame:
-    """One month with spend, busiest third and two-month loyalty (SQL-style rules)."""
+                      output_path: str | None = None, staging_database: str | None = None) -> DataFrame:
+    """One month with spend, busiest third and two-month loyalty (SQL-style rules).
+
+    The raw inputs first replace typed staging tables (in a scratch database unless one
+    is named), and the mart is built from those tables.
+    """
     out = output_path or scratch_path(spark, "mart_month_thirds")
-    return run_mart_month_thirds(spark, part_date, folder, out)
+    if staging_database is None:
+        staging_database = catalog.ensure_database(spark, "tillwise_staging",
+                                                   scratch_path(spark, "staging"))
+    return run_mart_month_thirds(spark, part_date, folder, out, staging_database)
 
 
 def mart_month_observed(spark: SparkSession, folder: str, part_date=DEFAULT_PART_DATE,

@@ -50,9 +50,21 @@ def as_basic_purchases(purchases: DataFrame) -> DataFrame:
                               for f in schemas.PURCHASES_BASIC.fields])
 
 
+def read_purchases_basic(spark: SparkSession, path: str) -> DataFrame:
+    """A raw purchases file under the basic schema, columns found by header name.
+
+    CSV values are read as text and converted with ``try_cast``; Parquet values keep
+    their stored type until the same conversion.
+    """
+    if path.endswith(".csv") or path.rstrip("/").endswith("_csv"):
+        from tillwise.sources.files import CSV_READ_OPTIONS
+        return as_basic_purchases(spark.read.options(**CSV_READ_OPTIONS).csv(path))
+    return as_basic_purchases(spark.read.parquet(path))
+
+
 def purchases_basic_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases under the five-column basic schema, misfits as NULL."""
-    return as_basic_purchases(tables.purchases(spark, folder))
+    return read_purchases_basic(spark, tables.table_path(folder, "purchases"))
 
 
 # ---------------------------------------------------------------- reference SQL
