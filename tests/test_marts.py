@@ -141,3 +141,15 @@ def test_all_targets_in_one_pass_equals_each_target(spark, inputs):
     one_by_one = [r for t in targets for r in marts.mart_currency(p, inputs[1], inputs[2], t, DEC).collect()]
     assert sorted(together.collect()) == sorted(one_by_one)
     assert together.where("dm_currency = 'BYN' AND customer_id = 'c5'").first()["transaction_amount"] == Decimal("1.55")
+
+
+def test_loyalty_transitions_by_hand(spark, inputs):
+    from tillwise.plans import reports
+    got = {r["part_date"]: tuple(r)[1:] for r in reports.loyalty_transitions(marts.mart_history(*inputs)).collect()}
+    d = dt.date
+    # c1 is loyal Oct to Jan. In November c2 and c3 have no mart row in October (c3 bought
+    # only an unknown article), so neither is loyal then, and December loses nobody.
+    # March follows the empty February: c1 has a row but is not loyal.
+    assert got[d(2018, 10, 31)] == (1, 1, 0, 0)
+    assert got[d(2018, 12, 31)][2:] == (1, 0)
+    assert got[d(2019, 3, 31)] == (1, 0, 0, 0)

@@ -46,6 +46,7 @@ CASES = {
     "thirds_month": (lambda s, f: marts.mart_thirds(*_inputs(s, f), DEC), mart_jobs.MART_MONTH_THIRDS_SQL),
     "history_all": (lambda s, f: marts.mart_history(*_inputs(s, f)), mart_jobs.MART_HISTORY_ALL_MONTHS_SQL),
     "observed_all": (lambda s, f: marts.mart_observed(*_inputs(s, f)), mart_jobs.MART_OBSERVED_ALL_MONTHS_SQL),
+    "loyalty_transitions": (reports.loyalty_transitions_by_month, reports.LOYALTY_TRANSITIONS_BY_MONTH_SQL),
     "quality": (reports.purchase_quality_by_month, reports.PURCHASE_QUALITY_BY_MONTH_SQL),
     "price_rank": (reports.price_rank, reports.PRICE_RANK_SQL),
     "quarantine": (reports.mart_currency_rate_quarantine, reports.MART_CURRENCY_RATE_QUARANTINE_SQL),

@@ -132,6 +132,37 @@ def loyal_customer_counts_by_month(spark: SparkSession, folder: str) -> DataFram
         F.count_if(F.col("customer_loyalty") == 1).alias("loyal_customers"))
 
 
+def loyalty_transitions(mart: DataFrame) -> DataFrame:
+    """Per month of a loyalty mart: customers, and how many became, stayed or stopped being loyal.
+
+    ``mart`` has one row per (part_date, customer_id) with ``customer_loyalty``. The
+    previous and next calendar month of a customer come from RANGE frames over the month
+    index, partitioned by customer. A customer stops being loyal in month m when loyal in
+    the month before and, in m, not loyal or without a row; only months with rows count.
+    """
+    from tillwise.functions.dates import month_index
+    w = Window.partitionBy("customer_id").orderBy(month_index(F.col("part_date")))
+    tagged = (mart.select("part_date", "customer_id", "customer_loyalty")
+              .withColumn("prev", F.max("customer_loyalty").over(w.rangeBetween(-1, -1)))
+              .withColumn("next", F.max("customer_loyalty").over(w.rangeBetween(1, 1))))
+    now = tagged.groupBy("part_date").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if((F.col("customer_loyalty") == 1) & (F.coalesce("prev", F.lit(0)) == 0)).alias("became_loyal"),
+        F.count_if((F.col("customer_loyalty") == 1) & (F.col("prev") == 1)).alias("stayed_loyal"))
+    lost = (tagged.where((F.col("customer_loyalty") == 1) & (F.coalesce("next", F.lit(0)) == 0))
+            .groupBy(F.last_day(F.add_months("part_date", 1)).alias("part_date"))
+            .agg(F.count(F.lit(1)).alias("lost_loyalty")))
+    return (now.join(lost, "part_date", "left")
+            .select("part_date", "customers", "became_loyal", "stayed_loyal",
+                    F.coalesce("lost_loyalty", F.lit(0)).cast("long").alias("lost_loyalty")))
+
+
+def loyalty_transitions_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Loyalty gained, kept and lost per month under the two-month rule of the thirds mart."""
+    p, s, a = _p(spark, folder), tables.shoppers(spark, folder), tables.articles(spark, folder)
+    return loyalty_transitions(marts.mart_history(p, s, a))
+
+
 def offer_recipients_month(spark: SparkSession, folder: str, part_date=DEFAULT_PART_DATE,
                            level: int = DEFAULT_LEVEL) -> DataFrame:
     """Customers receiving the loyalty offer in a month, with their postal code.
@@ -411,3 +442,20 @@ PURCHASES_IN_CURRENCY_SQL = f"""
 SELECT id, CAST({MAP_PRICE_BYN_SQL} AS DECIMAL(22,16)) AS converted_price FROM purchases"""
 
 PURCHASES_IN_CURRENCY_JSON_SQL = f"SELECT id, {JSON_PRICE_BYN_SQL} AS converted_price FROM purchases"
+
+LOYALTY_TRANSITIONS_BY_MONTH_SQL = f"""
+WITH m AS ({MART_HISTORY_ALL_MONTHS_SQL}),
+x AS (
+  SELECT a.part_date, a.customer_loyalty AS l, p.customer_loyalty AS prev
+  FROM m a LEFT JOIN m p ON p.customer_id = a.customer_id
+   AND p.part_date = last_day(a.part_date - INTERVAL 1 MONTH)),
+lost AS (
+  SELECT last_day(a.part_date + INTERVAL 1 MONTH) AS part_date, count(*) AS n
+  FROM m a LEFT JOIN m nx ON nx.customer_id = a.customer_id
+   AND nx.part_date = last_day(a.part_date + INTERVAL 1 MONTH)
+  WHERE a.customer_loyalty = 1 AND coalesce(nx.customer_loyalty, 0) = 0 GROUP BY 1)
+SELECT x.part_date, count(*) AS customers,
+       count(*) FILTER (WHERE l = 1 AND coalesce(prev, 0) = 0) AS became_loyal,
+       count(*) FILTER (WHERE l = 1 AND prev = 1) AS stayed_loyal,
+       CAST(coalesce(max(lost.n), 0) AS BIGINT) AS lost_loyalty
+FROM x LEFT JOIN lost ON lost.part_date = x.part_date GROUP BY x.part_date"""
