@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import schemas
+from tillwise.config import checkpoint_root
 from tillwise.functions.currency import check_target, convert_price_json, convert_price_map
 from tillwise.functions.customers import RETIRED, YOUNG, age_group, offer_flag
 from tillwise.functions.dates import as_date, month_bounds, shift_months
@@ -183,9 +184,16 @@ def mart_thirds(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame,
 
 
 def mart_history(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame) -> DataFrame:
-    """``mart_thirds`` for every month; loyalty counts only months with a mart row."""
+    """``mart_thirds`` for every month; loyalty counts only months with a mart row.
+
+    Loyalty needs the mart's own rows twice (the per-customer window and the earliest
+    month), so the rows before loyalty are computed once and checkpointed to the shared
+    checkpoint folder (eager); the fact table is read and aggregated a single time.
+    """
     feats = thirds_features(_thirds_rows(purchases, articles, None), null_prices="first")
     mart = _with_profile(feats.where(F.col("known_rows") > 0), shoppers)
+    checkpoint_root(mart.sparkSession)
+    mart = mart.checkpoint(eager=True)
     mart = attach_prior_months(mart, None, 2)
     first = mart.select(F.min("part_date")).scalar()
     mart = consecutive_loyalty(mart, "prior_months", "part_date", first)

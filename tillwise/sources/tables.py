@@ -38,9 +38,23 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return raw.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans into fewer partitions than the cluster has cores.
+
+    A small table, or one stored as a single row group or an unsplittable file, would
+    otherwise keep all per-row work (rate parsing, tokenizing, partial aggregation) in
+    one task. Large inputs already scan into many partitions and are left as they are.
+    Filters and column pruning still reach the scan through the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the known input tables (purchases, shoppers, articles, lyric_lines)."""
-    return read_declared(spark, table_path(folder, name), schemas.TABLE_SCHEMAS[name])
+    return spread(read_declared(spark, table_path(folder, name), schemas.TABLE_SCHEMAS[name]))
 
 
 def purchases(spark: SparkSession, folder: str) -> DataFrame:
