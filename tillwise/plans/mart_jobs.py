@@ -84,7 +84,7 @@ def run_mart_currency_month(spark: SparkSession, part_date, target: str, input_d
     p, s, a = _inputs(spark, input_dir)
     require_purchases(p, [part_date])
     mart = marts.mart_currency(p, s, a, target, marts.month_range(part_date))
-    files.write_partitioned_csv(mart, output_dir, PARTITIONS)
+    files.write_partitioned_csv(mart, output_dir, PARTITIONS, cluster=False)
     end = month_bounds(part_date)[1]
     return (read_back(spark, output_dir, schemas.MART_CURRENCY, partitioned=True)
             .where((F.col("part_date") == F.lit(end)) & (F.col("dm_currency") == target)))
@@ -122,7 +122,7 @@ def run_mart_offers_month(spark: SparkSession, part_date, target: str, level: in
     from tillwise.functions.dates import months_back
     require_purchases(p, months_back(part_date, max(level - 1, 0)))
     mart = marts.mart_offers(p, s, a, target, level, marts.month_range(part_date))
-    files.write_partitioned_csv(mart, output_dir, PARTITIONS)
+    files.write_partitioned_csv(mart, output_dir, PARTITIONS, cluster=False)
     end = month_bounds(part_date)[1]
     return (read_back(spark, output_dir, schemas.MART_OFFERS, partitioned=True)
             .where((F.col("part_date") == F.lit(end)) & (F.col("dm_currency") == target)))

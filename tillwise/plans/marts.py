@@ -34,7 +34,7 @@ from tillwise.functions.customers import RETIRED, YOUNG, age_group, offer_flag
 from tillwise.functions.dates import as_date, month_bounds, shift_months
 from tillwise.operators.dimensions import article_groups, shopper_profiles
 from tillwise.operators.loyalty import (attach_prior_months, consecutive_loyalty, data_months,
-                                        months_with_data_before)
+                                        months_with_data_before, prior_active_months)
 from tillwise.operators.month_features import (basic_features, customer_months, offers_features,
                                                thirds_features, with_part_date)
 
@@ -208,12 +208,20 @@ def mart_observed(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame
     every one of the two preceding months that hold any purchase.
     """
     feats = thirds_features(_thirds_rows(purchases, articles, months), null_prices="skip")
+    if months is None:
+        # Every customer-month with any dated row is a group of ``feats`` (customers are
+        # filtered later), so the activity and the months holding data come from the
+        # same single aggregation: a window per customer and a small month table.
+        feats = prior_active_months(feats, 2, "prior_months")
+        present = months_with_data_before(data_months(feats), 2)
+    else:
+        history = dated_rows(purchases, extend_back(months, 2), ("t_dat", "customer_id"))
+        present = months_with_data_before(data_months(history), 2)
     qualified = feats.where((F.col("known_rows") > 0) & (F.col("priced_rows") > 0))
     mart = _with_profile(qualified, shoppers, null_age_as=YOUNG)
-    history = dated_rows(purchases, extend_back(months, 2), ("t_dat", "customer_id"))
-    mart = attach_prior_months(mart, customer_months(history), 2)
-    present = months_with_data_before(data_months(history), 2)
-    mart = (mart.join(present, "part_date", "left")
+    if months is not None:
+        mart = attach_prior_months(mart, customer_months(history), 2)
+    mart = (mart.join(F.broadcast(present), "part_date", "left")
             .withColumn("customer_loyalty",
                         F.when(F.col("prior_months") == F.coalesce(F.col("months_present"), F.lit(0)), 1)
                         .otherwise(0).cast("int")))

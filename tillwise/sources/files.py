@@ -87,9 +87,14 @@ def clustered_for_partitions(df: DataFrame, partition_cols, within=("customer_id
     return df.repartitionByRange(*keys)
 
 
-def write_partitioned_csv(df: DataFrame, path: str, partition_cols=("part_date",)) -> None:
-    """Write one CSV folder per partition value, replacing only the partitions written."""
-    (clustered_for_partitions(df, partition_cols).write.mode("overwrite")
+def write_partitioned_csv(df: DataFrame, path: str, partition_cols=("part_date",), cluster: bool = True) -> None:
+    """Write one CSV folder per partition value, replacing only the partitions written.
+
+    ``cluster`` range-partitions the rows first (for outputs spanning many months);
+    an output of a single partition value is written as it is.
+    """
+    out = clustered_for_partitions(df, partition_cols) if cluster else df
+    (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").options(**_CSV_OPTIONS)
      .partitionBy(*partition_cols).csv(path))
 

@@ -31,11 +31,9 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
         from tillwise.sources.files import CSV_READ_OPTIONS
         return (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
                 .option("mode", "PERMISSIVE").csv(path))
-    raw = spark.read.parquet(path)
-    present = set(raw.columns)
-    cols = [(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields]
-    return raw.select(*cols)
+    # The declared schema is handed to the reader: columns bind by name, no footer has
+    # to be read to infer a schema, and a missing column reads as NULL.
+    return spark.read.schema(schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
