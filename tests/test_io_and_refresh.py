@@ -132,3 +132,12 @@ def test_basic_purchases_from_csv_by_header(spark, workdir):
     assert [(r["customer_id"], r["article_id"], r["price"]) for r in rows] == [
         ("c1", 7, Decimal("0.25")), ("c2", 8, None)]
     assert rows[0]["t_dat"] == dt.date(2018, 12, 1)
+
+
+def test_command_line_mart(spark, workdir):
+    from tillwise import cli
+    folder = _inputs(spark, workdir)
+    out = os.path.join(workdir, "cli_mart")
+    cli.main(["mart-basic-month", "--part-date", "2018-12-31", "--input", folder, "--output", out])
+    rows = files.read_csv_typed(spark, out, schemas.MART_BASIC).collect()
+    assert sorted(r["customer_id"] for r in rows) == ["c1", "c2", "c3", "c4", "c5"]
