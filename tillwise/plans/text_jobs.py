@@ -106,7 +106,7 @@ def load_lyric_table(spark: SparkSession, folder: str, table: str | None = None)
 def word_counts_raw(spark: SparkSession, folder: str, lines_table: str | None = None,
                     counts_table: str | None = None) -> DataFrame:
     """Split on single spaces only, keep case and punctuation, store the counts as a table."""
-    lines = load_lyric_table(spark, folder, lines_table)
+    lines = load_lyric_table(spark, folder, lines_table or _scratch_table(spark, "raw_count_lines"))
     counts = tc.raw_word_counts(lines, "line")
     return catalog.create_table_as(counts, counts_table or _scratch_table(spark, "raw_word_counts"))
 
