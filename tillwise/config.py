@@ -53,11 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; only where none is set, use ``fallback``."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback) -> str:
+    """Use the session's checkpoint folder; only where none is set, use ``fallback``.
+
+    ``fallback`` is a path or a function returning one, called only when it is needed.
+    """
     sc = spark.sparkContext
     if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
-        sc.setCheckpointDir(fallback)
+        sc.setCheckpointDir(fallback() if callable(fallback) else fallback)
     return checkpoint_root(spark)
 
 
