@@ -47,9 +47,19 @@ def line_seams(lines: DataFrame, scope: str = "corpus", buckets: int | None = No
     ``scope='corpus'`` follows lines across files in (file_name, line_no) order;
     ``scope='file'`` keeps only pairs whose two lines belong to the same file.
     """
-    edges = (line_tokens(lines).where(F.size("tokens") > 0)
-             .select("file_name", "line_no", F.col("tokens")[0].alias("first"),
-                     F.element_at("tokens", -1).alias("last")))
+    return edge_seams(line_edges(lines), scope, buckets)
+
+
+def line_edges(lines: DataFrame) -> DataFrame:
+    """One row per non-empty line: file_name, line_no and its first and last token."""
+    return (line_tokens(lines).where(F.size("tokens") > 0)
+            .select("file_name", "line_no", F.col("tokens")[0].alias("first"),
+                    F.element_at("tokens", -1).alias("last")))
+
+
+def edge_seams(edges: DataFrame, scope: str = "corpus", buckets: int | None = None) -> DataFrame:
+    """Pairs of each line edge's last token with the next edge's first token (see line_seams)."""
+    edges = edges.select("file_name", "line_no", "first", "last")
     nxt = with_next(edges, LINE_ORDER, ["first", "file_name"], buckets)
     seams = nxt.where(F.col("next_first").isNotNull())
     if scope == "file":

@@ -46,16 +46,60 @@ def run_stream_word_counts(spark: SparkSession, source: str, checkpoint: str, ou
     return spark.read.parquet(output)
 
 
+# Edge rows are stored in this many hash buckets of the file name, so a micro-batch
+# reads back only the buckets of the files it touched.
+FILE_BUCKETS = 64
+
+_COUNTS = "word string, count long"
+_EDGES = "file_name string, line_no long, first string, last string"
+_ENDS = "file_name string, first_line long, first string, last_line long, last string"
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int, partitions=()) -> None:
+    """Store one micro-batch's rows under its batch id, replacing only that batch."""
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "batch_id").parquet(path))
+
+
+def _stored(spark: SparkSession, path: str, ddl: str, partitions: str = "batch_id int") -> DataFrame:
+    """A state table, or an empty one with its columns when nothing is stored yet."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], f"{ddl}, {partitions}")
+
+
+def _sum_counts(*parts: DataFrame) -> DataFrame:
+    union = parts[0].select("word", "count")
+    for part in parts[1:]:
+        union = union.unionByName(part.select("word", "count"))
+    return union.groupBy("word").agg(F.sum("count").cast("long").alias("count"))
+
+
 def run_stream_bigram_counts(spark: SparkSession, source: str, checkpoint: str, state: str, output: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Corpus-wide bigram counts kept up to date as lines arrive in any order.
 
-    Each micro-batch stores, under its batch id, the partial counts of pairs inside its
-    lines and one edge row (first and last token) per non-empty line. The published
-    table sums the partial counts and adds the pairs that join consecutive non-empty
-    lines in (file_name, line_no) order, recomputed over all stored edges, so late lines
-    fill their gaps correctly. Rewriting a batch id on replay keeps counts exact.
+    Per micro-batch N, all stored under N so that a replayed batch rewrites the same
+    rows:
+
+    * pairs inside the batch's lines (partial counts);
+    * one edge row (first and last token) per non-empty line, bucketed by file name;
+    * for the files the batch touched, the change in their within-file seam pairs:
+      seams over all their edges minus seams over their edges before N (late lines
+      split old seams, so a change can be negative);
+    * per-file first and last edges, and the cross-file seams over that one-row-per-file
+      summary.
+
+    The published counts are those of batch N - 1 plus the batch's inner pairs and
+    within-file change, plus the change in cross-file seams. A batch therefore reads
+    its own rows, the edge buckets of the files it touched and the file summary, never
+    the whole corpus.
     """
+    from tillwise.operators.text_counts import edge_seams
     lines = read_lines_stream(spark, source, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -63,12 +107,46 @@ def run_stream_bigram_counts(spark: SparkSession, source: str, checkpoint: str,
         inner = (toks.select(F.explode(adjacent_pairs(F.col("t"))).alias("word"))
                  .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
         edges = (toks.where(F.size("t") > 0)
-                 .select("file_name", "line_no", F.col("t")[0].alias("first"), F.element_at("t", -1).alias("last")))
-        for name, df in (("inner", inner), ("edges", edges)):
-            (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-             .parquet(f"{state}/{name}"))
-        publish(spark, state, output)
+                 .select("file_name", "line_no", F.col("t")[0].alias("first"), F.element_at("t", -1).alias("last"))
+                 .withColumn("file_bucket", F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int")))
+        _write_batch(inner, f"{state}/inner", batch_id)
+        _write_batch(edges, f"{state}/edges", batch_id, ["file_bucket"])
+
+        stored_edges = _stored(spark, f"{state}/edges", _EDGES, "file_bucket int, batch_id int")
+        new_edges = stored_edges.where(F.col("batch_id") == batch_id)
+        touched = new_edges.select("file_name", "file_bucket").distinct()
+        # At most FILE_BUCKETS small integers reach the driver.
+        buckets = [r[0] for r in touched.select("file_bucket").distinct().collect()]
+        if buckets:
+            near = (stored_edges.where(F.col("file_bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
+                    .join(touched.select("file_name"), "file_name", "left_semi"))
+            after = edge_seams(near, "file").withColumn("count", F.lit(1).cast("long"))
+            before = edge_seams(near.where(F.col("batch_id") < batch_id), "file").withColumn(
+                "count", F.lit(-1).cast("long"))
+            delta = _sum_counts(after, before).where(F.col("count") != 0)
+            _write_batch(delta, f"{state}/file_delta", batch_id)
+
+        ends = new_edges.groupBy("file_name").agg(
+            F.min("line_no").alias("first_line"), F.min_by("first", "line_no").alias("first"),
+            F.max("line_no").alias("last_line"), F.max_by("last", "line_no").alias("last"))
+        _write_batch(ends, f"{state}/ends", batch_id)
+        files = (_stored(spark, f"{state}/ends", _ENDS).where(F.col("batch_id") <= batch_id)
+                 .groupBy("file_name").agg(F.min_by("first", "first_line").alias("first"),
+                                           F.max_by("last", "last_line").alias("last")))
+        nxt = with_next(files, ["file_name"], ["first"])
+        cross = (nxt.where(F.col("next_first").isNotNull())
+                 .select(F.concat("last", F.lit(" "), "next_first").alias("word"))
+                 .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+        _write_batch(cross, f"{state}/cross", batch_id)
+
+        def at(name: str, b: int) -> DataFrame:
+            return _stored(spark, f"{state}/{name}", _COUNTS).where(F.col("batch_id") == b)
+
+        removed = at("cross", batch_id - 1).withColumn("count", -F.col("count"))
+        total = _sum_counts(at("published", batch_id - 1), at("inner", batch_id), at("file_delta", batch_id),
+                            at("cross", batch_id), removed).where(F.col("count") > 0)
+        _write_batch(total, f"{state}/published", batch_id)
+        at("published", batch_id).select("word", "count").write.mode("overwrite").parquet(output)
 
     query = (lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -76,17 +154,6 @@ def run_stream_bigram_counts(spark: SparkSession, source: str, checkpoint: str,
     return spark.read.parquet(output)
 
 
-def publish(spark: SparkSession, state: str, output: str) -> None:
-    """Recompute the published bigram counts from the stored partial counts and edges."""
-    inner = spark.read.parquet(f"{state}/inner").select("word", "count")
-    edges = spark.read.parquet(f"{state}/edges").drop("batch_id")
-    nxt = with_next(edges, ["file_name", "line_no"], ["first"])
-    seams = (nxt.where(F.col("next_first").isNotNull())
-             .select(F.concat("last", F.lit(" "), "next_first").alias("word"), F.lit(1).cast("long").alias("count")))
-    total = inner.unionByName(seams).groupBy("word").agg(F.sum("count").cast("long").alias("count"))
-    total.write.mode("overwrite").parquet(output)
-
-
 def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts over the lyric lines table read as a stream."""
     from tillwise.config import scratch_path
