@@ -81,3 +81,20 @@ def _split_purchases(p):
     late = p.where("t_dat >= DATE'2018-12-01' AND t_dat < DATE'2019-01-01'")
     early = p.where("t_dat IS NULL OR t_dat < DATE'2018-12-01' OR t_dat >= DATE'2019-01-01'")
     return [early.where("id % 2 = 0"), early.where("id % 2 = 1"), late]
+
+
+def test_late_line_splits_an_earlier_seam(spark, workdir):
+    # Made-up lines: "b.txt" line 2 and all of "a2.txt" arrive after their neighbours.
+    schema = "file_name string, line_no long, value string"
+    first = spark.createDataFrame([("a1.txt", 1, "x y"), ("b.txt", 1, "p"), ("b.txt", 3, "r")], schema)
+    second = spark.createDataFrame([("b.txt", 2, "q q"), ("a2.txt", 1, "m")], schema)
+    src = os.path.join(workdir, "src")
+    parts = [first, second]
+    args = (src, os.path.join(workdir, "ckpt"), os.path.join(workdir, "state"), os.path.join(workdir, "out"))
+    _drop_files(None, src, parts, 0, 1)
+    got = {r["word"]: r["count"] for r in ts.run_stream_bigram_counts(spark, *args).collect()}
+    assert got == {"x y": 1, "y p": 1, "p r": 1}
+    _drop_files(None, src, parts, 1, 2)
+    got = {r["word"]: r["count"] for r in ts.run_stream_bigram_counts(spark, *args).collect()}
+    expected = {r["word"]: r["count"] for r in tc.bigram_counts(first.unionByName(second)).collect()}
+    assert got == expected == {"x y": 1, "y m": 1, "m p": 1, "p q": 1, "q q": 1, "q r": 1}
