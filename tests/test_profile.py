@@ -1,4 +1,4 @@
-"""Profiles against numpy and pandas brute force, and the sampling contract."""
+"""Profiles against numpy brute force, and the guarantees of seeded sampling."""
 
 import random
 from collections import Counter

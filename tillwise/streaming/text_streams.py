@@ -115,7 +115,7 @@ def run_stream_bigram_counts(spark: SparkSession, source: str, checkpoint: str,
         stored_edges = _stored(spark, f"{state}/edges", _EDGES, "file_bucket int, batch_id int")
         new_edges = stored_edges.where(F.col("batch_id") == batch_id)
         touched = new_edges.select("file_name", "file_bucket").distinct()
-        # At most FILE_BUCKETS small integers reach the driver.
+        # At most FILE_BUCKETS small integers reach the Spark driver.
         buckets = [r[0] for r in touched.select("file_bucket").distinct().collect()]
         if buckets:
             near = (stored_edges.where(F.col("file_bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
