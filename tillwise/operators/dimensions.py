@@ -9,19 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHOPPER_ATTRIBUTES = ("age", "club_member_status", "fashion_news_frequency",
-                      "postal_code", "fn", "active")
+# The order that picks one row for a repeated shopper id, greatest first.
+SHOPPER_ORDER = ("age", "club_member_status", "fashion_news_frequency")
 
 
-def shopper_profiles(shoppers: DataFrame) -> DataFrame:
-    """One row per exact ``customer_id``.
+def shopper_profiles(shoppers: DataFrame, extra=()) -> DataFrame:
+    """One row per exact ``customer_id`` with age, status, news frequency and ``extra``.
 
     A repeated id keeps its row with the greatest age (NULL lowest), then the greatest
     club_member_status, then the greatest fashion_news_frequency (NULLs lowest too).
+    Only the named columns are carried, so the scan reads no other shopper column.
     """
-    best = F.max(F.struct(*[F.col(c) for c in SHOPPER_ATTRIBUTES])).alias("best")
+    cols = list(SHOPPER_ORDER) + [c for c in extra if c not in SHOPPER_ORDER]
+    best = F.max(F.struct(*[F.col(c) for c in cols])).alias("best")
     return (shoppers.groupBy("customer_id").agg(best)
-            .select("customer_id", *[F.col(f"best.{c}").alias(c) for c in SHOPPER_ATTRIBUTES]))
+            .select("customer_id", *[F.col(f"best.{c}").alias(c) for c in cols]))
 
 
 def article_groups(articles: DataFrame) -> DataFrame:

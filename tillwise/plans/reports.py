@@ -176,7 +176,7 @@ def offer_recipients_month(spark: SparkSession, folder: str, part_date=DEFAULT_P
     active = rows.groupBy("customer_id").agg(
         F.count_distinct("part_date").alias("months"),
         F.max("part_date").alias("latest"))
-    profiles = shopper_profiles(s)
+    profiles = shopper_profiles(s, extra=("postal_code",))
     ok = ((F.col("months") >= level) & (F.col("latest") == F.lit(months[1]))
           & (F.col("club_member_status") == "ACTIVE") & (F.col("fashion_news_frequency") == "Regularly"))
     return active.join(profiles, "customer_id", "inner").where(ok).select("customer_id", "postal_code")
