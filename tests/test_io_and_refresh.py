@@ -141,3 +141,18 @@ def test_command_line_mart(spark, workdir):
     cli.main(["mart-basic-month", "--part-date", "2018-12-31", "--input", folder, "--output", out])
     rows = files.read_csv_typed(spark, out, schemas.MART_BASIC).collect()
     assert sorted(r["customer_id"] for r in rows) == ["c1", "c2", "c3", "c4", "c5"]
+
+
+def test_spread_only_touches_inputs_with_few_splits(spark, workdir):
+    from tillwise.sources import tables
+    many = os.path.join(workdir, "many")
+    spark.range(0, 1000, numPartitions=32).write.parquet(many)
+    one = os.path.join(workdir, "one")
+    spark.range(0, 1000, numPartitions=1).write.parquet(one)
+    parallelism = spark.sparkContext.defaultParallelism
+    wide = tables.spread(spark.read.parquet(many))
+    narrow = tables.spread(spark.read.parquet(one))
+    assert wide.rdd.getNumPartitions() >= parallelism
+    assert "RoundRobinPartitioning" not in wide._jdf.queryExecution().executedPlan().toString()
+    assert narrow.rdd.getNumPartitions() == parallelism
+    assert sorted(r[0] for r in narrow.collect()) == list(range(1000))
