@@ -35,16 +35,21 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
+# An input scanning into fewer partitions than this (and than the cluster's cores) is
+# spread; one that already splits wider is parallel enough and is never reshuffled.
+NARROW_INPUT_PARTITIONS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans into fewer partitions than the cluster has cores.
+    """Spread an input that scans into only a few partitions across the cluster's cores.
 
     A small table, or one stored as a single row group or an unsplittable file, would
     otherwise keep all per-row work (rate parsing, tokenizing, partial aggregation) in
-    one task. Large inputs already scan into many partitions and are left as they are.
-    Filters and column pruning still reach the scan through the repartition.
+    one or a few tasks. Inputs that already split into many partitions are left as they
+    are. Filters and column pruning still reach the scan through the repartition.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < min(target, NARROW_INPUT_PARTITIONS):
         return df.repartition(target)
     return df
 
