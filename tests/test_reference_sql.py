@@ -4,6 +4,7 @@ The odd tables carry NULLs, repeated rows and repeated keys.
 """
 
 import decimal
+import math
 import os
 
 import duckdb
@@ -17,12 +18,33 @@ TABLE_NAMES = ("purchases", "shoppers", "articles", "lyric_lines")
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
+def _same_rows(got, expected):
+    """Equal as multisets of rows; doubles equal to a relative 1e-9."""
+    got, expected = sorted(got, key=_sort_key), sorted(expected, key=_sort_key)
+    if len(got) != len(expected):
+        return False
+    for a, b in zip(got, expected):
+        if len(a) != len(b):
+            return False
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12):
+                    return False
+            elif x != y:
+                return False
+    return True
+
+
 def _duck(folder, sql):
     con = duckdb.connect()
     for t in TABLE_NAMES:
@@ -70,5 +92,5 @@ def test_matches_reference_sql(spark, data_root, scale, case):
     df = build(spark, folder)
     cols, expected = _duck(folder, sql)
     assert df.columns == cols
-    got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-    assert got == sorted((tuple(_norm(v) for v in r) for r in expected), key=repr)
+    got = [tuple(_norm(v) for v in r) for r in df.collect()]
+    assert _same_rows(got, [tuple(_norm(v) for v in r) for r in expected])
