@@ -86,8 +86,9 @@ def merge_into_months(spark: SparkSession, changed: DataFrame, output: str) -> N
         current = None
     merged = changed
     if current is not None:
-        months = changed.select("part_date").distinct()
-        touched = current.join(months, "part_date", "left_semi")
+        # The months a micro-batch changed: a few dates, bounded by the calendar span.
+        months = [r[0] for r in changed.select("part_date").distinct().collect()]
+        touched = current.where(F.col("part_date").isin([F.lit(m) for m in months]))
         kept = touched.join(changed.select(*keys), keys, "left_anti")
         merged = kept.select(*merged.columns).unionByName(changed).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
