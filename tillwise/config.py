@@ -16,7 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.parquet.aggregatePushdown": "true",
     # Checkpoint files of DataFrames that are no longer referenced are removed by Spark.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
