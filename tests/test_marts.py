@@ -153,3 +153,10 @@ def test_loyalty_transitions_by_hand(spark, inputs):
     assert got[d(2018, 10, 31)] == (1, 1, 0, 0)
     assert got[d(2018, 12, 31)][2:] == (1, 0)
     assert got[d(2019, 3, 31)] == (1, 0, 0, 0)
+
+
+def test_one_month_thirds_equals_the_all_months_rows(spark, inputs):
+    every = marts.mart_thirds(*inputs)
+    for end in (dt.date(2018, 10, 31), dt.date(2018, 11, 30), dt.date(2018, 12, 31), dt.date(2019, 3, 31)):
+        one = marts.mart_thirds(*inputs, marts.month_range(end))
+        assert sorted(one.collect()) == sorted(every.where(every.part_date == end).collect())

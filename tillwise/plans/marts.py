@@ -179,10 +179,27 @@ def mart_thirds(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame,
     mart = _with_profile(feats.where(F.col("known_rows") > 0), shoppers)
     activity = customer_months(dated_rows(purchases, extend_back(months, 2), ("t_dat", "customer_id")))
     mart = attach_prior_months(mart, activity, 2)
-    mart = consecutive_loyalty(mart, "prior_months", "part_date", first_data_month(purchases))
+    if months is not None and as_date(months[0]).replace(day=1) == month_bounds(months[1])[0]:
+        # One month: whether it is the data's first or second month needs only two
+        # existence checks (a purchase dated before it, or before the month before it).
+        # Each is a limit-1 query whose date bound reaches the scan, instead of a
+        # minimum over the whole date column.
+        start = as_date(months[0]).replace(day=1)
+        first_month = F.when(_any_dated_before(purchases, start).isNull(), F.lit(month_bounds(start)[1])) \
+            .when(_any_dated_before(purchases, shift_months(start, -1).replace(day=1)).isNull(),
+                  F.lit(shift_months(start, -1))) \
+            .otherwise(F.lit(shift_months(start, -2)))
+    else:
+        first_month = first_data_month(purchases)
+    mart = consecutive_loyalty(mart, "prior_months", "part_date", first_month)
     return _finish(mart, schemas.MART_THIRDS)
 
 
+def _any_dated_before(purchases: DataFrame, day) -> Column:
+    """Scalar subquery: 1 if some purchase is dated before ``day``, else NULL."""
+    return purchases.where(F.col("t_dat") < F.lit(day)).select(F.lit(1)).limit(1).scalar()
+
+
 def mart_history(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame) -> DataFrame:
     """``mart_thirds`` for every month; loyalty counts only months with a mart row.
 
