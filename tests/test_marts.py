@@ -160,3 +160,10 @@ def test_one_month_thirds_equals_the_all_months_rows(spark, inputs):
     for end in (dt.date(2018, 10, 31), dt.date(2018, 11, 30), dt.date(2018, 12, 31), dt.date(2019, 3, 31)):
         one = marts.mart_thirds(*inputs, marts.month_range(end))
         assert sorted(one.collect()) == sorted(every.where(every.part_date == end).collect())
+
+
+def test_offers_level_one_makes_every_buyer_loyal(inputs):
+    got = marts.mart_offers(*inputs, "BYN", 1, DEC).collect()
+    assert {r["loyal_months_nr"] for r in got} == {1}
+    assert all(r["customer_loyalty"] == 1 for r in got)
+    assert {r["customer_id"] for r in got if r["offer"] == 1} == {"c1", "c4"}
