@@ -22,7 +22,9 @@ def top_article(price: Column, t_dat: Column, article_id: Column, null_prices: s
     """Aggregate: the article of the highest price, then earliest date, then lowest id.
 
     ``null_prices`` places NULL prices ``last`` or ``first``, or ``skip``s them.
-    A NULL article id loses ties.
+    A NULL article id loses ties. The ranking key is a struct, so Spark runs the
+    aggregation sort-based; it still aggregates partially in every task before the
+    shuffle, and spills instead of failing when a task's groups outgrow memory.
     """
     tail = [-price, t_dat, article_id.isNull(), article_id]
     if null_prices == "last":
