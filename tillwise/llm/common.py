@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,7 @@ class WordTable:
     (``forget()``), which bounds memory and changes no result.
     """
 
-    def __init__(self, learn: Callable[[list], None], forget: Callable[[], None], limit: int = 400_000):
+    def __init__(self, learn: Callable[[list], None], forget: Callable[[], None], limit: int = 300_000):
         self.index: dict = {}
         self.learn, self.forget, self.limit = learn, forget, limit
 
@@ -83,10 +84,10 @@ class WordTable:
 class IdTable:
     """Token ids of distinct words, joined back by position.
 
-    ``encode(words)`` gives one list of ids for each word.
+    ``encode(words)`` gives the ids of all words in one array and how many each word has.
     """
 
-    def __init__(self, encode: Callable[[list], list], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 300_000):
         self.encode = encode
         self.forget()
         self.words = WordTable(self.learn, self.forget, limit)
@@ -97,12 +98,10 @@ class IdTable:
         self.lengths = np.empty(0, np.int64)
 
     def learn(self, words: list) -> None:
-        coded = self.encode(words)
-        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+        ids, lengths = self.encode(words)
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        flat = np.fromiter((i for ids in coded for i in ids), np.int32, int(lengths.sum()))
-        self.ids = np.concatenate([self.ids, flat])
+        self.ids = np.concatenate([self.ids, ids])
 
     def join(self, words: list) -> tuple[np.ndarray, np.ndarray]:
         """All ids in the order of ``words``, and how many each word has."""
@@ -112,6 +111,11 @@ class IdTable:
         return self.ids[np.arange(int(lengths.sum())) + np.repeat(shift, lengths)], lengths
 
 
+def flat(coded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of several lists in one array, and how many each list has."""
+    return np.fromiter(chain.from_iterable(coded), np.int32), np.fromiter(map(len, coded), np.int64, len(coded))
+
+
 def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sum of each of the consecutive groups of ``counts`` values; 0 for an empty group."""
     total = np.concatenate([[0], np.cumsum(values)])

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from tillwise.llm.common import IdTable, read_table, slices, stored
+from tillwise.llm.common import IdTable, flat, read_table, slices, stored
+from tillwise.llm.word_tokens import WordEncoder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -48,12 +49,8 @@ def cut_documents(df: DataFrame, tokenizer: str, text: str = "text", capacity: i
     kept = [f for f in df.schema.fields if f.name != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True
-        table = IdTable(lambda new: [x.ids for x in model.encode_batch_fast(
-            [w.decode() for w in new], add_special_tokens=False)])
+        encoder = WordEncoder(tokenizer)
+        table = IdTable(lambda new: flat(encoder.encode(new)))
         for batch in batches:
             for part in slices(batch, text):
                 words, ends = [], [0]

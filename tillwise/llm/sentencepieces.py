@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from tillwise.llm.common import IdTable, read_table, slices
+from tillwise.llm.common import IdTable, flat, read_table, slices
 
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
@@ -39,13 +39,12 @@ class Encoder:
         plain = ModelProto.FromString(model)
         plain.normalizer_spec.CopyFrom(NormalizerSpec(name="identity", add_dummy_prefix=False, remove_extra_whitespaces=False))
         words = sentencepiece.SentencePieceProcessor(model_proto=plain.SerializeToString())
-        self.table = IdTable(lambda new: words.encode(new, num_threads=1))
+        self.table = IdTable(lambda new: flat(words.encode(new, num_threads=1)))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
         if not self.by_word:
-            coded = self.whole.encode(texts, num_threads=1)
-            return np.array([i for ids in coded for i in ids], np.int32), np.array([len(ids) for ids in coded], np.int64)
+            return flat(self.whole.encode(texts, num_threads=1))
         words, ends = [], [0]
         for text in texts:
             words += MARKED_WORD.findall(self.whole.normalize(text))
@@ -70,11 +69,11 @@ def encode(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids", en
         stop = [encoder.whole.eos_id()] if end else []
         for batch in batches:
             for part in slices(batch, text):
-                flat, counts = encoder.encode([t or "" for t in part.column(text).to_pylist()])
+                found, counts = encoder.encode([t or "" for t in part.column(text).to_pylist()])
                 ends = np.cumsum(counts)
-                flat = np.insert(flat, ends, stop[0]) if stop else flat
+                found = np.insert(found, ends, stop[0]) if stop else found
                 offsets = np.concatenate([[0], ends + np.arange(1, len(ends) + 1) * len(stop)])
-                column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
+                column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found, pa.int32()))
                 yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, ids])
 
     return df.mapInArrow(run, StructType([*df.schema.fields, StructField(ids, ArrayType(IntegerType()))]))
