@@ -23,7 +23,8 @@ from tillwise.llm.components import components
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
-SHARD_ROWS = 16_384
+# Every level of the tree copies fingerprints, so shards are as large as a task does at ease.
+SHARD_ROWS = 65_536
 SAMPLE_ROWS = 20_000
 LEAF_ROWS = 400
 
