@@ -24,16 +24,28 @@ def with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(*(length if c == "n_chars" else F.col(f"`{c}`") for c in columns))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number for each row, the same in every scan of a stored table."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Numbered documents but for the given rows, which are stored so that Spark knows their size."""
+    columns = [c for c in docs.columns if c != "_row"]
+    return docs.join(stored(rows.select("_row"), "dropped"), "_row", "left_anti").select(*columns)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
-    return judge(stored(measured(docs), "counts")).filter("kept").select(*docs.columns)
+    docs = numbered(docs)
+    counts = stored(measured(docs.select("_row", "lang", "source", "text")).drop("text"), "counts")
+    return without(docs, judge(counts).filter("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of every near-duplicate group."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    first = near_duplicates(numbered, "_row").filter(F.col("_row") == F.col("component_id")).select("_row")
-    return numbered.join(first, "_row", "left_semi").select(*docs.columns)
+    docs = numbered(docs)
+    return without(docs, near_duplicates(docs, "_row").filter(F.col("_row") != F.col("component_id")))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,8 +55,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with the kind of each piece of personal data in place of it."""
-    found = find_personal_data(docs.withColumn("_text", F.col("text")))
-    return with_text(found.withColumn("text", redact(F.col("_text"), F.col("spans"))), docs.columns)
+    columns, docs = docs.columns, numbered(docs)
+    spans = stored(find_personal_data(docs.select("_row", "text")).filter(F.size("spans") > 0).select("_row", "spans"), "spans")
+    found = docs.join(spans, "_row", "left")
+    return with_text(found.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))), columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     table may be broadcast.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
