@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from tillwise.llm.common import IdTable, flat, read_table, slices, stored
+from tillwise.llm.common import IdTable, flat, read_table, slices, stored, unused
 from tillwise.llm.word_tokens import WordEncoder
 
 SEQUENCE_TOKENS = 2048
@@ -138,33 +138,34 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length: str = "leng
     added = ("sequence_id", "offset")
     pieces = stored(pieces.select(*(F.col(f"`{c}`") for c in pieces.columns if c not in added)), "pieces")
     size = F.coalesce(F.when(F.col(length).between(1, capacity), F.col(length)), F.lit(0)).cast("long")
+    by, tie, row = unused(pieces, "size", "tie", "row")
     # One length may hold many of the rows: the second key splits it between partitions.
     ranked = stored(
-        pieces.withColumns({"_size": size, "_tie": F.rand(7)}).repartitionByRange(F.desc("_size"), "_tie")
-        .sortWithinPartitions(F.desc("_size")).drop("_tie").withColumn("_row", F.monotonically_increasing_id()), "ranked")
-    counts = {r[0]: r[1] for r in ranked.filter("_size > 0").groupBy("_size").count().collect()}
+        pieces.withColumns({by: size, tie: F.rand(7)}).repartitionByRange(F.desc(by), tie)
+        .sortWithinPartitions(F.desc(by)).drop(tie).withColumn(row, F.monotonically_increasing_id()), "ranked")
+    counts = {r[0]: r[1] for r in ranked.filter(F.col(by) > 0).groupBy(by).count().collect()}
     plan = best_fit_plan(counts, capacity)
-    parts = sorted(ranked.groupBy(F.shiftright("_row", 33).alias("part")).count().collect())
+    parts = sorted(ranked.groupBy(F.shiftright(row, 33).alias("part")).count().collect())
     before = dict(zip((p[0] for p in parts), np.cumsum([0, *(p[1] for p in parts)]).tolist()))
+    names = pieces.columns
     schema = StructType([*pieces.schema.fields, StructField(added[0], LongType()), StructField(added[1], LongType())])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            row = batch.column("_row").to_numpy()
-            rank = np.array([before[p] for p in (row >> 33).tolist()]) + (row & ((1 << 33) - 1))
-            fits = batch.column("_size").to_numpy() > 0
-            sequence, offset = np.zeros(len(row), np.int64), np.zeros(len(row), np.int64)
+            number = batch.column(row).to_numpy()
+            rank = np.array([before[p] for p in (number >> 33).tolist()]) + (number & ((1 << 33) - 1))
+            fits = batch.column(by).to_numpy() > 0
+            sequence, offset = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
             if fits.any():
                 step = plan[np.searchsorted(plan[:, 0], rank[fits], side="right") - 1]
                 nth = rank[fits] - step[:, 0]
                 sequence[fits] = step[:, 2] + nth // step[:, 3]
                 offset[fits] = step[:, 4] + nth % step[:, 3] * step[:, 1]
             new = [pa.array(x, pa.int64(), mask=~fits) for x in (sequence, offset)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in pieces_names), *new], [*pieces_names, *added])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *new], [*names, *added])
 
-    pieces_names = pieces.columns
     return ranked.mapInArrow(place, schema)
 
 

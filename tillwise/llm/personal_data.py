@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.common import read_table, stored
+from tillwise.llm.common import read_table, stored, unused
 
 # Formats by kind, in the order in which spans of one start are listed. Possessive
 # quantifiers and the look-behinds keep the time linear in very long runs of characters.
@@ -126,20 +126,21 @@ def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     """
     value = F.coalesce(F.col(text), F.lit(""))
     others = [F.col(f"`{c}`") for c in df.columns if c not in (text, "known", "spans")]
-    found = stored(df.select(*others, known_spans(value).alias("known"), labelled_values(value).alias("_values"),
-                             F.monotonically_increasing_id().alias("_row")), "personal-data")
+    row, behind, new = unused(df, "row", "values", "new")
+    found = stored(df.select(*others, known_spans(value).alias("known"), labelled_values(value).alias(behind),
+                             F.monotonically_increasing_id().alias(row)), "personal-data")
     end = F.col("v.start") + F.length("v.value")
-    values = found.filter(F.size("_values") > 0).select("_row", "known", F.explode("_values").alias("v")).select(
-        "_row", F.col("v.start").alias("start"), end.alias("end"), F.col("v.label").alias("label"), F.col("v.value").alias("value"),
+    values = found.filter(F.size(behind) > 0).select(F.col(row).alias("row"), "known", F.explode(behind).alias("v")).select(
+        "row", F.col("v.start").alias("start"), end.alias("end"), F.col("v.label").alias("label"), F.col("v.value").alias("value"),
         F.get(F.filter("known", lambda k: (k["start"] < end) & (k["end"] > F.col("v.start"))), F.lit(0))["kind"].alias("kind"))
     values = stored(values.filter(F.length("value") > 0), "labelled-values")
-    labels = stored(announcing_labels(values), "trusted-labels")
+    labels = stored(announcing_labels(values), "trusted-labels").withColumnRenamed("kind", "label_kind")
     order = reduce(lambda rest, at: F.when(F.col("label_kind") == at[1], at[0]).otherwise(rest), enumerate(FORMATS), F.lit(len(FORMATS)))
-    new = values.filter(F.col("kind").isNull() & F.col("value").rlike("[0-9]") & (F.length("value") >= 6)).join(
-        labels.withColumnRenamed("kind", "label_kind"), "label").groupBy("_row").agg(F.collect_set(F.struct(
-            "start", order.alias("order"), "end", F.col("label_kind").alias("kind")).cast(SPAN)).alias("_new"))
-    spans = F.when(F.col("_new").isNull(), F.col("known")).otherwise(F.sort_array(F.concat("known", "_new")))
-    return found.join(new, "_row", "left").select(*others, "known", spans.alias("spans"))
+    added = values.filter(F.col("kind").isNull() & F.col("value").rlike("[0-9]") & (F.length("value") >= 6)).join(labels, "label").groupBy(
+        F.col("row").alias(row)).agg(F.collect_set(F.struct(
+            "start", order.alias("order"), "end", F.col("label_kind").alias("kind")).cast(SPAN)).alias(new))
+    spans = F.when(F.col(new).isNull(), F.col("known")).otherwise(F.sort_array(F.concat("known", new)))
+    return found.join(added, row, "left").select(*others, "known", spans.alias("spans"))
 
 
 def listed(spans: str) -> Column:

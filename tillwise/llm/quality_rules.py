@@ -14,10 +14,13 @@ for small languages.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.common import read_table, stored
+from tillwise.llm.common import read_table, stored, unused
 
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -69,15 +72,16 @@ def measured(df: DataFrame, text: str = "text") -> DataFrame:
     """
     value = F.coalesce(F.col(text), F.lit(""))
     flat = F.trim(F.translate(value, SPACE[1:], " " * (len(SPACE) - 1)))
-    df = df.drop(*COUNTS).withColumn("_words", F.when(flat == "", F.array().cast("array<string>")).otherwise(F.split(flat, " +")))
+    split, = unused(df, "words")
+    df = df.drop(*COUNTS).withColumn(split, F.when(flat == "", F.array().cast("array<string>")).otherwise(F.split(flat, " +")))
     lines = F.filter(F.split(value, "\n"), lambda line: without(line, SPACE) != "")
     return df.withColumns({
-        "n_words": F.size("_words"),
+        "n_words": F.size(split),
         "word_chars": F.length(without(value, SPACE)),
         "n_symbols": F.length(value) - F.length(without(value, SYMBOLS)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": repeated_words(F.col("_words")),
-    }).withColumns({c: F.col(c).cast("long") for c in COUNTS}).drop("_words")
+        "n_repeat_words": repeated_words(F.col(split)),
+    }).withColumns({c: F.col(c).cast("long") for c in COUNTS}).drop(split)
 
 
 def measures() -> dict[str, Column]:
@@ -119,13 +123,13 @@ def judge(counted: DataFrame, lang: str = "lang", source: str = "source") -> Dat
     Null languages and sources form groups of their own.
     """
     base_failed = (F.col("n_words") < WORDS_LEAST) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
-    limits = stored(fit_thresholds(counted, lang, source), "thresholds").withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    usual = [value <= F.col("limits")[name] for name, value in measures().items()]
-    for more in usual[1:]:
-        usual[0] = usual[0] & more
-    joined = counted.drop("base_failed", "kept", "limits").join(
-        limits, F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source")), "left")
-    return joined.withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & usual[0]).drop("limits", "_lang", "_source")
+    by_lang, by_source, most = unused(counted, "lang", "source", "limits")
+    limits = stored(fit_thresholds(counted, lang, source).withColumnsRenamed(
+        {"lang": by_lang, "source": by_source, "limits": most}), "thresholds")
+    usual = reduce(and_, (value <= F.col(most)[name] for name, value in measures().items()))
+    joined = counted.drop("base_failed", "kept").join(
+        limits, F.col(lang).eqNullSafe(F.col(by_lang)) & F.col(source).eqNullSafe(F.col(by_source)), "left")
+    return joined.withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & usual).drop(most, by_lang, by_source)
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillwise.llm.common import read_table
+from tillwise.llm.common import read_table, unused
 
 BLOCK = 10
 WINDOW = 2 * BLOCK
@@ -108,13 +108,14 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     spark = df.sparkSession
     names = [c for c in df.columns if c not in ("n_words", "n_removed")]
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    group, = unused(df, "chunk")
     numbered = df.select(*(F.col(f"`{c}`") for c in names), F.shiftright(
-        F.monotonically_increasing_id(), CHUNK_BITS).alias("_chunk"))
+        F.monotonically_increasing_id(), CHUNK_BITS).alias(group))
 
     def look_up(batches):
         """The rolling windows of each chunk; bit 0 marks reference blocks and local repeats."""
         for batch in batches:
-            chunks = batch.column("_chunk").to_numpy()
+            chunks = batch.column(group).to_numpy()
             for chunk, rows in by_bucket(chunks):
                 words = Words(batch.column(text)[rows].to_pylist())
                 starts, hashes = words.windows(BLOCK)
@@ -142,7 +143,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         ends = np.cumsum([len(x) for x in own])
         bucket = np.uint64(table["bucket"][0].as_py() << KEY_BITS)
         found = [pack(x[wanted[end - len(x):end]] >> np.uint64(1) | bucket) for x, end in zip(own, ends)]
-        return pa.table({"_chunk": table["chunk"], "data": pa.array(found, pa.binary())}).filter(
+        return pa.table({"chunk": table["chunk"], "data": pa.array(found, pa.binary())}).filter(
             pa.array([len(x) > 0 for x in found]))
 
     def identifiers(table: pa.Table) -> np.ndarray:
@@ -173,7 +174,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         order = np.argsort(to, kind="stable")
         parts = list(by_bucket(to[order]))
         return pa.table({
-            "bucket": pa.array([b for b, _ in parts], pa.int32()), "chunk": pa.array([left["_chunk"][0].as_py()] * len(parts), pa.int64()),
+            "bucket": pa.array([b for b, _ in parts], pa.int32()), "chunk": pa.array([left[group][0].as_py()] * len(parts), pa.int64()),
             "data": pa.array([pack(hashes[order[s]]) for _, s in parts], pa.binary()),
             "ids": pa.array([pack(least[order[s]]) for _, s in parts], pa.binary())})
 
@@ -187,7 +188,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         least[order] = np.repeat(np.minimum.reduceat(every[order], begins), counts)
         ends = np.cumsum([len(x) for x in own])
         found = [pack(x[i > least[end - len(x):end]]) for x, i, end in zip(own, ids, ends)]
-        return pa.table({"_chunk": table["chunk"], "data": pa.array(found, pa.binary())}).filter(
+        return pa.table({"chunk": table["chunk"], "data": pa.array(found, pa.binary())}).filter(
             pa.array([len(x) > 0 for x in found]))
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -217,13 +218,13 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         columns = [pa.array(texts, pa.string()) if c == text else left[c] for c in names]
         return pa.table([*columns, pa.array(words.counts, pa.int64()), pa.array(removed, pa.int64())], [*names, "n_words", "n_removed"])
 
-    chunks = numbered.groupBy("_chunk")
-    anchors = numbered.select(text, "_chunk").mapInArrow(look_up, "bucket int, chunk long, data binary").groupBy("bucket").applyInArrow(
-        hits, "_chunk long, data binary")
-    repeated = chunks.cogroup(anchors.groupBy("_chunk")).applyInArrow(
-        extend, "bucket int, chunk long, data binary, ids binary").groupBy("bucket").applyInArrow(earlier, "_chunk long, data binary")
-    schema = StructType([*(f for f in numbered.schema.fields if f.name != "_chunk"), StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return chunks.cogroup(repeated.groupBy("_chunk")).applyInArrow(cut, schema)
+    chunks = numbered.groupBy(group)
+    anchors = numbered.select(text, group).mapInArrow(look_up, "bucket int, chunk long, data binary").groupBy("bucket").applyInArrow(
+        hits, "chunk long, data binary")
+    repeated = chunks.cogroup(anchors.groupBy("chunk")).applyInArrow(
+        extend, "bucket int, chunk long, data binary, ids binary").groupBy("bucket").applyInArrow(earlier, "chunk long, data binary")
+    schema = StructType([*(f for f in numbered.schema.fields if f.name != group), StructField("n_words", LongType()), StructField("n_removed", LongType())])
+    return chunks.cogroup(repeated.groupBy("chunk")).applyInArrow(cut, schema)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

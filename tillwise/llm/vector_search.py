@@ -13,6 +13,8 @@ each pair of a shard and a block is one task, and the best of all shards are mer
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,9 +24,9 @@ from tillwise.llm.common import read_table, stored
 
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 4096
-DIRECTIONS = 128
+DIRECTIONS = 64  # at most 255
 COLLIDING = 0.8  # share of the directions in which a candidate collides
-CANDIDATES = 0.15  # share of a shard's vectors that are compared exactly, at least
+CANDIDATES = 0.1  # share of a shard's vectors that are compared exactly, at least
 FIRST_WINDOW, WIDENING = 1.55, 1.06  # half a window, in lengths of a vector; its growth
 
 
@@ -45,25 +47,35 @@ class SortedProjections:
         projected = (np.column_stack([vectors, rest]) @ self.axes).astype(np.float32).T
         order = np.argsort(projected, axis=1, kind="stable")
         self.arrays = np.take_along_axis(projected, order, axis=1)
-        self.places = np.empty(order.shape, np.int32)  # of each vector in each array
-        np.put_along_axis(self.places, order, np.arange(order.shape[1], dtype=np.int32)[None], axis=1)
+        kind = np.uint16 if len(vectors) < 1 << 16 else np.uint32
+        self.places = np.empty(order.shape, kind)  # of each vector in each array
+        np.put_along_axis(self.places, order, np.arange(order.shape[1], dtype=kind)[None], axis=1)
 
-    def candidates(self, query: np.ndarray, least: int) -> np.ndarray:
-        """Vectors that collide often enough with the query: ``least`` or more of them."""
+    def candidates(self, queries: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each query its number and the vectors that collide often enough, ``least`` or more."""
         total = len(self.vectors)
         if least >= total:
-            return np.arange(total)
-        # A query is scaled to the common length, which doesn't change its neighbours' order.
-        centre = (np.append(query / np.sqrt((query ** 2).sum()) * self.longest, 0) @ self.axes).astype(np.float32)
-        half = FIRST_WINDOW * self.longest
-        while True:
-            low = np.array([np.searchsorted(a, c - half, "left") for a, c in zip(self.arrays, centre)], np.int32)
-            high = np.array([np.searchsorted(a, c + half, "right") for a, c in zip(self.arrays, centre)], np.int32)
-            inside = (self.places - low[:, None]).view(np.uint32) < (high - low).astype(np.uint32)[:, None]
-            found = np.flatnonzero(np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint16) >= COLLIDING * len(self.axes.T))
-            if len(found) >= least:
-                return found
-            half *= WIDENING
+            yield from ((i, np.arange(total)) for i in range(len(queries)))
+            return
+        # Queries are scaled to the common length, which doesn't change their neighbours' order.
+        scaled = queries / np.sqrt((queries ** 2).sum(axis=1, keepdims=True)) * self.longest
+        centres = (np.column_stack([scaled, np.zeros(len(queries))]) @ self.axes).astype(np.float32).T
+        kind, half, open_ = self.places.dtype, np.float32(FIRST_WINDOW * self.longest), np.arange(len(queries))
+        shifted, inside = np.empty_like(self.places), np.empty(self.places.shape, bool)
+        while len(open_):
+            low = np.array([a.searchsorted(c - half, "left") for a, c in zip(self.arrays, centres[:, open_])])
+            high = np.array([a.searchsorted(c + half, "right") for a, c in zip(self.arrays, centres[:, open_])])
+            wider = []
+            for at, first, size in zip(open_.tolist(), low.astype(kind).T, (high - low).astype(kind).T):
+                # Unsigned: places before the window wrap around and lie beyond it too.
+                np.subtract(self.places, first[:, None], out=shifted)
+                np.less(shifted, size[:, None], out=inside)
+                found = np.flatnonzero(np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8) >= COLLIDING * DIRECTIONS)
+                if len(found) >= least:
+                    yield at, found
+                else:
+                    wider.append(at)
+            open_, half = np.array(wider, np.int64), half * np.float32(WIDENING)
 
 
 def search(vectors: DataFrame, is_query, k: int, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -95,8 +107,9 @@ def search(vectors: DataFrame, is_query, k: int, vec_id: str = "vec_id", embeddi
             index = SortedProjections(np.stack(own["vector"].to_numpy()), longest)
             ids, numbers = own["id"].to_numpy(), own["row"].to_numpy()
             least = max(10 * (k + 1), int(CANDIDATES * len(own)))
-            for row, query_id, query in zip(asked["row"], asked["id"], asked["vector"]):
-                found = index.candidates(query, least)
+            queries, rows, query_ids = np.stack(asked["vector"].to_numpy()), asked["row"].to_numpy(), asked["id"].to_numpy()
+            for at, found in index.candidates(queries, least):
+                query, row, query_id = queries[at], rows[at], query_ids[at]
                 found = found[numbers[found] != row]
                 scores = (index.vectors[found] * query).sum(axis=1)
                 best = np.argsort(-scores, kind="stable")[:k]  # rows lie in the order of their ids
