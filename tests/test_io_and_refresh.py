@@ -143,16 +143,56 @@ def test_command_line_mart(spark, workdir):
     assert sorted(r["customer_id"] for r in rows) == ["c1", "c2", "c3", "c4", "c5"]
 
 
-def test_spread_only_touches_inputs_with_few_splits(spark, workdir):
+def test_preview_reads_without_a_shuffle(spark, data_root):
+    from tillwise.plans import profiling
+    plan = profiling.preview_rows(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning" not in plan
+
+
+def test_csv_columns_bind_by_header_and_misfits_fail(spark, workdir):
+    from pyspark.sql.types import StructType
+
     from tillwise.sources import tables
-    many = os.path.join(workdir, "many")
-    spark.range(0, 1000, numPartitions=32).write.parquet(many)
-    one = os.path.join(workdir, "one")
-    spark.range(0, 1000, numPartitions=1).write.parquet(one)
-    parallelism = spark.sparkContext.defaultParallelism
-    wide = tables.spread(spark.read.parquet(many))
-    narrow = tables.spread(spark.read.parquet(one))
-    assert wide.rdd.getNumPartitions() >= parallelism
-    assert "RoundRobinPartitioning" not in wide._jdf.queryExecution().executedPlan().toString()
-    assert narrow.rdd.getNumPartitions() == parallelism
-    assert sorted(r[0] for r in narrow.collect()) == list(range(1000))
+    schema = StructType.fromDDL("customer_id string, age int")
+    path = os.path.join(workdir, "members.csv")
+    spark.createDataFrame([(31, "c1")], "age int, customer_id string").write.option("header", True).csv(path)
+    assert [tuple(r) for r in tables.read_declared(spark, path, schema).collect()] == [("c1", 31)]
+    with pytest.raises(Exception, match="postal"):
+        tables.read_declared(spark, path, StructType.fromDDL("postal string")).collect()
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        tables.read_declared(spark, path, StructType.fromDDL("customer_id int")).collect()
+
+
+def test_a_month_rebuilt_without_rows_is_empty_and_others_stay(spark, workdir):
+    from tillwise.plans.mart_jobs import read_back
+    from tillwise.sources import files
+    from pyspark.sql.types import StructType
+    schema = StructType.fromDDL("customer_id string, part_date string, dm_currency string")
+    rows = spark.createDataFrame([("a", "2020-01-31", "BYN"), ("b", "2020-02-29", "BYN")], schema)
+    keys, out = ("part_date", "dm_currency"), os.path.join(workdir, "months")
+    files.write_partitioned_csv(rows, out, keys)
+    files.write_partitioned_csv(rows.limit(0), out, keys, replace=[("2020-01-31", "BYN")])
+    assert [tuple(r) for r in read_back(spark, out, schema, partitioned=True).collect()] == [("b", "2020-02-29", "BYN")]
+
+
+def test_two_loads_keep_their_own_rows(spark, workdir):
+    from tillwise.plans import text_jobs
+    loads = []
+    for name in ("first", "second"):
+        folder = os.path.join(workdir, name)
+        spark.createDataFrame([("f", 1, name)], "file_name string, line_no long, value string").write.parquet(f"{folder}/lyric_lines.parquet")
+        loads.append(text_jobs.load_lyric_table(spark, folder))
+    assert [df.first()[0] for df in loads] == ["first", "second"]
+
+
+@pytest.mark.parametrize("rates", ['{"BYN":"2,5"}', '{"BYN":2.5} junk', '{"BYN":"NaN"}', '{"BYN":"Infinity"}', "bad"])
+def test_unusable_rates_leave_the_price(spark, rates):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from tillwise.functions import currency
+    row = spark.createDataFrame([(Decimal(10), "USD", rates)], "p decimal(22,16), c string, r string").select(
+        currency.convert_price_map(F.col("p"), F.col("c"), F.col("r"), "BYN"), currency.convert_price_json(F.col("p"), F.col("r"), "BYN"),
+        currency.rate_problem(F.col("c"), F.col("r"), "BYN")).first()
+    assert tuple(row) == (Decimal(10), 10.0, "no_rates")

@@ -61,10 +61,3 @@ def test_sample_rows_exact_repeatable_and_without_replacement(table):
     drawn = Counter(tuple(r) for r in first)
     assert all(n <= pool[row] for row, n in drawn.items())
     assert len(profile.sample_rows(table, 10_000, seed=1).collect()) == table.count()
-
-
-def test_large_sample_uses_the_distributed_rank(table, monkeypatch):
-    small = profile.sample_rows(table, 60, seed=9).collect()
-    monkeypatch.setattr(profile, "TOP_N_MERGE_LIMIT", 5)
-    large = profile.sample_rows(table, 60, seed=9).collect()
-    assert sorted(small) == sorted(large) and len(large) == 60

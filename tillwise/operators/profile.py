@@ -81,21 +81,14 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
             .orderBy(F.col("count").desc(), F.col(column)))
 
 
-# Above this many rows a sample is cut by a distributed rank instead of a top-n merge.
-TOP_N_MERGE_LIMIT = 10_000
-
-
 def sample_rows(df: DataFrame, n: int, seed: int = 0) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, the same for the same seed and table.
 
-    Each row gets a seeded hash of its values and the n smallest draws are kept. A small
-    n uses a top-n (each task keeps n rows, the n-row lists are merged); a large n ranks
-    the draws with a distributed running count, so no task or driver holds the sample.
+    Each row gets a seeded hash of its values and the n smallest draws are kept. They are
+    ranked with a distributed running count, so no task or driver holds the sample.
     """
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
     drawn = df.withColumn("_draw", key)
-    if n <= TOP_N_MERGE_LIMIT:
-        return drawn.orderBy("_draw", *df.columns).limit(n).drop("_draw")
     ranked = running_total(drawn.withColumn("_one", F.lit(1)), [], ["_draw", *df.columns], "_one",
                            name="_rank")
     return ranked.where(F.col("_rank") <= n).drop("_draw", "_one", "_rank")

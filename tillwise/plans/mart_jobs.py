@@ -8,6 +8,8 @@ functions are the entry points with explicit input and output paths.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +86,8 @@ def run_mart_currency_month(spark: SparkSession, part_date, target: str, input_d
     p, s, a = _inputs(spark, input_dir)
     require_purchases(p, [part_date])
     mart = marts.mart_currency(p, s, a, target, marts.month_range(part_date))
-    files.write_partitioned_csv(mart, output_dir, PARTITIONS, cluster=False)
     end = month_bounds(part_date)[1]
+    files.write_partitioned_csv(mart, output_dir, PARTITIONS, cluster=False, replace=[(end, target)])
     return (read_back(spark, output_dir, schemas.MART_CURRENCY, partitioned=True)
             .where((F.col("part_date") == F.lit(end)) & (F.col("dm_currency") == target)))
 
@@ -107,8 +109,9 @@ def mart_currency_month_all_targets(spark: SparkSession, folder: str, part_date=
     p, s, a = _inputs(spark, folder)
     out = output_dir or scratch_path(spark, "mart_currency_all_targets")
     union = marts.mart_currency_targets(p, s, a, SUPPORTED_CURRENCIES, marts.month_range(part_date))
-    files.write_partitioned_csv(union, out, PARTITIONS)
-    return read_back(spark, out, schemas.MART_CURRENCY, partitioned=True)
+    end = month_bounds(part_date)[1]
+    files.write_partitioned_csv(union, out, PARTITIONS, replace=[(end, c) for c in SUPPORTED_CURRENCIES])
+    return read_back(spark, out, schemas.MART_CURRENCY, partitioned=True).where(F.col("part_date") == F.lit(end))
 
 
 def run_mart_offers_month(spark: SparkSession, part_date, target: str, level: int, input_dir: str,
@@ -122,8 +125,8 @@ def run_mart_offers_month(spark: SparkSession, part_date, target: str, level: in
     from tillwise.functions.dates import months_back
     require_purchases(p, months_back(part_date, max(level - 1, 0)))
     mart = marts.mart_offers(p, s, a, target, level, marts.month_range(part_date))
-    files.write_partitioned_csv(mart, output_dir, PARTITIONS, cluster=False)
     end = month_bounds(part_date)[1]
+    files.write_partitioned_csv(mart, output_dir, PARTITIONS, cluster=False, replace=[(end, target)])
     return (read_back(spark, output_dir, schemas.MART_OFFERS, partitioned=True)
             .where((F.col("part_date") == F.lit(end)) & (F.col("dm_currency") == target)))
 
@@ -162,7 +165,7 @@ def mart_month_thirds(spark: SparkSession, folder: str, part_date=DEFAULT_PART_D
     """
     out = output_path or scratch_path(spark, "mart_month_thirds")
     if staging_database is None:
-        staging_database = catalog.ensure_database(spark, "tillwise_staging",
+        staging_database = catalog.ensure_database(spark, f"tillwise_staging_{uuid.uuid4().hex[:12]}",
                                                    scratch_path(spark, "staging"))
     return run_mart_month_thirds(spark, part_date, folder, out, staging_database)
 

@@ -6,6 +6,8 @@ The lines table has one row per line: ``file_name``, ``line_no`` (1-based) and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -112,9 +114,9 @@ def word_counts_raw(spark: SparkSession, folder: str, lines_table: str | None =
 
 
 def _scratch_table(spark: SparkSession, name: str) -> str:
-    """A table name in a scratch database kept under the shared checkpoint folder."""
+    """A table name for this run only, in a scratch database under the shared checkpoint folder."""
     db = catalog.ensure_database(spark, "tillwise_scratch", scratch_path(spark, "warehouse"))
-    return f"{db}.{name}"
+    return f"{db}.{name}_{uuid.uuid4().hex[:12]}"
 
 
 # ---------------------------------------------------------------- reference SQL

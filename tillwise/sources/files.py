@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -87,16 +87,26 @@ def clustered_for_partitions(df: DataFrame, partition_cols, within=("customer_id
     return df.repartitionByRange(*keys)
 
 
-def write_partitioned_csv(df: DataFrame, path: str, partition_cols=("part_date",), cluster: bool = True) -> None:
+def write_partitioned_csv(df: DataFrame, path: str, partition_cols=("part_date",), cluster: bool = True,
+                          replace=()) -> None:
     """Write one CSV folder per partition value, replacing only the partitions written.
 
+    ``replace`` lists partitions (tuples of values) that are replaced in any case: one
+    without rows holds a header only afterwards.
     ``cluster`` range-partitions the rows first (for outputs spanning many months);
     an output of a single partition value is written as it is.
     """
     out = clustered_for_partitions(df, partition_cols) if cluster else df
+    written = Observation()
+    out = out.observe(written, F.collect_set(F.struct(*partition_cols)).alias("partitions"))
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").options(**_CSV_OPTIONS)
      .partitionBy(*partition_cols).csv(path))
+    filled = {tuple(map(str, r)) for r in written.get["partitions"]} if replace else set()
+    for values in {tuple(map(str, v)) for v in replace} - filled:
+        folder = "/".join(f"{c}={v}" for c, v in zip(partition_cols, values))
+        empty = df.sparkSession.createDataFrame([], df.drop(*partition_cols).schema)
+        empty.write.mode("overwrite").options(**_CSV_OPTIONS).csv(f"{path}/{folder}")
 
 
 _PARTITION_RE = re.compile(r"([A-Za-z_]+)=([^/]+)")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise import schemas
@@ -25,38 +26,23 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet or CSV table and bind its columns by name to ``schema``."""
+    """Read a Parquet or CSV table and bind its columns by name to ``schema``.
+
+    CSV columns are found by their header, in any order; a missing one fails, and so does a
+    value that doesn't fit its declared type, when it is read.
+    """
     if path.endswith(".csv") or path.rstrip("/").endswith("_csv"):
         from tillwise.sources.files import CSV_READ_OPTIONS
-        return (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
-                .option("mode", "PERMISSIVE").csv(path))
+        texts = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+        return texts.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     # The declared schema is handed to the reader: columns bind by name, no footer has
     # to be read to infer a schema, and a missing column reads as NULL.
     return spark.read.schema(schema).parquet(path)
 
 
-# An input scanning into fewer partitions than this (and than the cluster's cores) is
-# spread; one that already splits wider is parallel enough and is never reshuffled.
-NARROW_INPUT_PARTITIONS = 64
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans into only a few partitions across the cluster's cores.
-
-    A small table, or one stored as a single row group or an unsplittable file, would
-    otherwise keep all per-row work (rate parsing, tokenizing, partial aggregation) in
-    one or a few tasks. Inputs that already split into many partitions are left as they
-    are. Filters and column pruning still reach the scan through the repartition.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < min(target, NARROW_INPUT_PARTITIONS):
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the known input tables (purchases, shoppers, articles, lyric_lines)."""
-    return spread(read_declared(spark, table_path(folder, name), schemas.TABLE_SCHEMAS[name]))
+    return read_declared(spark, table_path(folder, name), schemas.TABLE_SCHEMAS[name])
 
 
 def purchases(spark: SparkSession, folder: str) -> DataFrame:
