@@ -69,9 +69,8 @@ def read_text_lines(spark: SparkSession, folder: str, glob: str = "*.txt") -> Da
 def write_single_csv(df: DataFrame, path: str, sort_by=None) -> None:
     """Write ``df`` as one CSV file with a header into folder ``path``, replacing it.
 
-    The upstream work stays parallel; only the final write runs in one task. With
-    ``sort_by`` the file is globally ordered (a distributed sort, then the ordered
-    partitions are concatenated).
+    The upstream work stays parallel; the final write runs in one task, and with
+    ``sort_by`` so does the sort.
     """
     out = df.orderBy(*sort_by).coalesce(1) if sort_by else df.repartition(1)
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
