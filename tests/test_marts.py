@@ -167,3 +167,25 @@ def test_offers_level_one_makes_every_buyer_loyal(inputs):
     assert {r["loyal_months_nr"] for r in got} == {1}
     assert all(r["customer_loyalty"] == 1 for r in got)
     assert {r["customer_id"] for r in got if r["offer"] == 1} == {"c1", "c4"}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_frequent_article_is_split_when_the_catalogue_is_not_broadcast(spark, workdir, how):
+    from pyspark.sql import functions as F
+
+    from tillwise.operators.dimensions import article_groups
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    spark.range(0, 200_000, numPartitions=8).select(
+        F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 500).alias("article_id"), F.rand(1).alias("price")).write.parquet(f"{workdir}/p")
+    spark.range(500).select(F.col("id").alias("article_id"), F.lit("Shoes").alias("product_group_name")).write.parquet(f"{workdir}/a")
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        joined = spark.read.parquet(f"{workdir}/p").join(article_groups(spark.read.parquet(f"{workdir}/a")), "article_id", how)
+        assert len(joined.collect()) == 200_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

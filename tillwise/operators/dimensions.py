@@ -27,8 +27,14 @@ def shopper_profiles(shoppers: DataFrame, extra=()) -> DataFrame:
 
 
 def article_groups(articles: DataFrame) -> DataFrame:
-    """One row per ``article_id`` with its lowest non-NULL product_group_name."""
-    return articles.groupBy("article_id").agg(F.min("product_group_name").alias("product_group_name"))
+    """One row per ``article_id`` with its lowest non-NULL product_group_name.
+
+    The key leaves as a computed value, so a join has to shuffle this small table again.
+    Spark splits a frequent article's purchases only where both sides of a join come
+    straight from a shuffle; the aggregation alone would take the place of one.
+    """
+    return (articles.groupBy("article_id").agg(F.min("product_group_name").alias("product_group_name"))
+            .select(F.bitwise_not(F.bitwise_not("article_id")).alias("article_id"), "product_group_name"))
 
 
 def known_customer_ids(shoppers: DataFrame) -> DataFrame:
