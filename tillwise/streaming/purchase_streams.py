@@ -1,8 +1,7 @@
-"""Purchases arriving as files: typed ingest with a quarantine, and monthly customer spend.
+"""Purchases arriving as files: typed ingest with a quarantine, monthly spend, offer recipients.
 
-Rows may arrive up to weeks after their purchase date. No row is dropped for
-lateness, so no watermark is set; the spend state holds one row per output key
-(customer-month), the same size as the result table.
+Rows may arrive weeks after their purchase date. No row is dropped for lateness, so no
+watermark is set; the state holds a row for each customer-month or customer.
 """
 
 from __future__ import annotations
@@ -11,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schemas
-from tillwise.sources.tables import stream_source
+from tillwise.config import scratch_path
+from tillwise.operators.dimensions import shopper_profiles
+from tillwise.sources import tables
+from tillwise.streaming.batches import latest_rows, process_available, store_batch, stored_batches
 
 
 def read_purchases_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    source, glob = stream_source(source)
+    source, glob = tables.stream_source(source)
     reader = spark.readStream.schema(schemas.PURCHASES)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -46,75 +48,74 @@ def run_stream_purchase_ingest(spark: SparkSession, source: str, checkpoint: str
     return spark.read.parquet(table).select(*cols)
 
 
+SPEND = "part_date date, customer_id string, number_of_articles long, transaction_amount decimal(38,16)"
+
+
 def run_stream_monthly_customer_spend(spark: SparkSession, source: str, checkpoint: str, output: str,
                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Per (part_date, customer_id): rows and non-NULL price sum, kept current as rows arrive.
 
-    The streaming aggregation emits only the keys a micro-batch changed (update mode).
-    Those replace their old values in the month partitions they touch; other months
-    are not rewritten. The new totals come from the state store, so a replayed batch
-    writes the same values again.
+    A micro-batch stores the new totals of the customer-months it changed. They come from
+    the state store, so a replayed batch stores the same values again.
     """
     rows = read_purchases_stream(spark, source, max_files_per_trigger).where(F.col("t_dat").isNotNull())
     spend = rows.groupBy(F.last_day("t_dat").alias("part_date"), "customer_id").agg(
         F.count(F.lit(1)).alias("number_of_articles"),
         F.sum("price").cast(schemas.AMOUNT).alias("transaction_amount"))
+    process_available(spend, lambda changed, n: store_batch(changed, n, output), checkpoint, "update")
+    return latest_rows(stored_batches(spark, output, SPEND), ["part_date", "customer_id"])
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        merge_into_months(spark, changed, output)
 
-    query = (spend.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(output).select("part_date", "customer_id", "number_of_articles",
-                                             "transaction_amount")
+def run_stream_offer_recipients(spark: SparkSession, source: str, shoppers: DataFrame, articles: DataFrame,
+                                checkpoint: str, output: str, level: int = 3,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Who receives the loyalty offer in which month, kept current as purchases arrive.
 
+    A recipient bought catalogue articles in each of the ``level`` months that end with the
+    month, is an active club member and gets the news regularly. The state holds each
+    customer's months; when a late row adds one, the customer's list is made anew, following
+    months included. A purchase never ends an offer, so the lists of all batches add up.
+    """
+    rows = (read_purchases_stream(spark, source, max_files_per_trigger).where(F.col("t_dat").isNotNull())
+            .join(articles.select("article_id"), "article_id", "left_semi"))
+    months = rows.groupBy("customer_id").agg(F.collect_set(F.last_day("t_dat")).alias("months"))
+    members = shopper_profiles(shoppers, ["postal_code"]).where(
+        (F.col("club_member_status") == "ACTIVE") & (F.col("fashion_news_frequency") == "Regularly"))
 
-def merge_into_months(spark: SparkSession, changed: DataFrame, output: str) -> None:
-    """Replace changed (part_date, customer_id) rows inside the month partitions they touch.
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        bought = changed.select("customer_id", "months", F.explode("months").alias("part_date"))
+        for back in range(1, level):
+            bought = bought.where(F.array_contains("months", F.last_day(F.add_months("part_date", -back))))
+        store_batch(bought.join(members, "customer_id").select("part_date", "customer_id", "postal_code"), batch_id, output)
 
-    The merged months are checkpointed before the overwrite, since they are read from the
-    same partitions that are then replaced.
-    """
-    keys = ["part_date", "customer_id"]
-    changed = changed.select(*keys, "number_of_articles", "transaction_amount").checkpoint(eager=True)
-    try:
-        current = spark.read.parquet(output)
-    except Exception as err:  # nothing published yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        current = None
-    merged = changed
-    if current is not None:
-        # The months a micro-batch changed: a few dates, bounded by the calendar span.
-        months = [r[0] for r in changed.select("part_date").distinct().collect()]
-        touched = current.where(F.col("part_date").isin([F.lit(m) for m in months]))
-        kept = touched.join(changed.select(*keys), keys, "left_anti")
-        merged = kept.select(*merged.columns).unionByName(changed).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("part_date").parquet(output))
+    process_available(months, publish, checkpoint, "update")
+    return latest_rows(stored_batches(spark, output, "part_date date, customer_id string, postal_code string"),
+                       ["part_date", "customer_id"])
 
 
 def stream_purchase_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the purchases table read as a stream into a month-partitioned table."""
-    from tillwise.config import scratch_path
-    from tillwise.sources.tables import table_path
     root = scratch_path(spark, "stream_purchase_ingest")
-    return run_stream_purchase_ingest(spark, table_path(folder, "purchases"), f"{root}/checkpoint",
+    return run_stream_purchase_ingest(spark, tables.table_path(folder, "purchases"), f"{root}/checkpoint",
                                       f"{root}/purchases", f"{root}/quarantine")
 
 
 def stream_monthly_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly spend per customer over the purchases table read as a stream."""
-    from tillwise.config import scratch_path
-    from tillwise.sources.tables import table_path
     root = scratch_path(spark, "stream_monthly_spend")
-    return run_stream_monthly_customer_spend(spark, table_path(folder, "purchases"), f"{root}/checkpoint",
+    return run_stream_monthly_customer_spend(spark, tables.table_path(folder, "purchases"), f"{root}/checkpoint",
                                              f"{root}/spend")
 
 
+def stream_offer_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    """Loyalty offer recipients of every month over the purchases table read as a stream."""
+    root = scratch_path(spark, "stream_offer_recipients")
+    return run_stream_offer_recipients(spark, tables.table_path(folder, "purchases"), tables.shoppers(spark, folder),
+                                       tables.articles(spark, folder), f"{root}/checkpoint", f"{root}/recipients")
+
+
 # ---------------------------------------------------------------- reference SQL
-# The final state once every row has arrived, over a view named purchases.
+# The final state once every row has arrived, over views named after the tables.
 
 MONTHLY_CUSTOMER_SPEND_SQL = """
 SELECT last_day(t_dat) AS part_date, customer_id, count(*) AS number_of_articles,
@@ -122,3 +123,17 @@ SELECT last_day(t_dat) AS part_date, customer_id, count(*) AS number_of_articles
 FROM purchases WHERE t_dat IS NOT NULL GROUP BY ALL"""
 
 PURCHASE_INGEST_SQL = "SELECT *, last_day(t_dat) AS part_date FROM purchases WHERE t_dat IS NOT NULL"
+
+OFFER_RECIPIENTS_SQL = """
+WITH profiles AS (
+  SELECT customer_id, club_member_status, fashion_news_frequency, postal_code FROM shoppers
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY age DESC NULLS LAST,
+    club_member_status DESC NULLS LAST, fashion_news_frequency DESC NULLS LAST, postal_code DESC NULLS LAST) = 1),
+bought AS (
+  SELECT DISTINCT last_day(t_dat) AS part_date, customer_id FROM purchases
+  WHERE t_dat IS NOT NULL AND article_id IN (SELECT article_id FROM articles))
+SELECT b.part_date, b.customer_id, p.postal_code
+FROM bought b JOIN profiles p USING (customer_id)
+JOIN bought b1 ON b1.customer_id = b.customer_id AND b1.part_date = last_day(b.part_date - INTERVAL 1 MONTH)
+JOIN bought b2 ON b2.customer_id = b.customer_id AND b2.part_date = last_day(b.part_date - INTERVAL 2 MONTH)
+WHERE club_member_status = 'ACTIVE' AND fashion_news_frequency = 'Regularly'"""

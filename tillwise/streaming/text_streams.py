@@ -1,8 +1,8 @@
 """Running word and bigram counts over lines that arrive as files in a folder.
 
-Both jobs are restartable without loss or double counting: Structured Streaming keeps
-source offsets and aggregation state in the checkpoint folder, and every write a
-micro-batch makes is idempotent (a replayed batch rewrites the same output).
+Both jobs can be stopped at any point without loss or double counting: Structured Streaming
+keeps source offsets and state in the checkpoint folder, and a replayed micro-batch replaces
+only what it stored itself.
 """
 
 from __future__ import annotations
@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schemas
-from tillwise.sources.tables import stream_source
+from tillwise.config import scratch_path
 from tillwise.functions.text import adjacent_pairs, tokens
 from tillwise.operators.ordering import with_next
+from tillwise.operators.text_counts import edge_seams
+from tillwise.sources.tables import stream_source, table_path
+from tillwise.streaming.batches import latest_rows, process_available, store_batch, stored_batches
 
 
 def read_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,137 +30,76 @@ def read_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
+COUNTS = "word string, count long"
+EDGES = "file_name string, line_no long, first string, last string"
+
+
 def run_stream_word_counts(spark: SparkSession, source: str, checkpoint: str, output: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every line available now, then publish the full counts table at ``output``.
+    """Count the words of every line that has arrived; returns the current counts.
 
-    The counts are a stateful streaming aggregation; after each micro-batch the complete
-    table (one row per distinct word) replaces the published one.
+    The counts are a stateful aggregation; a micro-batch stores the new counts of its words.
     """
     lines = read_lines_stream(spark, source, max_files_per_trigger)
     counts = lines.select(F.explode(tokens(F.col("value"))).alias("word")).groupBy("word").count()
+    process_available(counts, lambda changed, n: store_batch(changed, n, output), checkpoint, "update")
+    return latest_rows(stored_batches(spark, output, COUNTS), ["word"])
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(output)
-
-
-# Edge rows are stored in this many hash buckets of the file name, so a micro-batch
-# reads back only the buckets of the files it touched.
-FILE_BUCKETS = 64
-
-_COUNTS = "word string, count long"
-_EDGES = "file_name string, line_no long, first string, last string"
-_ENDS = "file_name string, first_line long, first string, last_line long, last string"
 
-
-def _write_batch(df: DataFrame, path: str, batch_id: int, partitions=()) -> None:
-    """Store one micro-batch's rows under its batch id, replacing only that batch."""
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "batch_id").parquet(path))
-
-
-def _stored(spark: SparkSession, path: str, ddl: str, partitions: str = "batch_id int") -> DataFrame:
-    """A state table, or an empty one with its columns when nothing is stored yet."""
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return spark.createDataFrame([], f"{ddl}, {partitions}")
-
-
-def _sum_counts(*parts: DataFrame) -> DataFrame:
-    union = parts[0].select("word", "count")
-    for part in parts[1:]:
-        union = union.unionByName(part.select("word", "count"))
-    return union.groupBy("word").agg(F.sum("count").cast("long").alias("count"))
+def file_seams(edges: DataFrame) -> DataFrame:
+    """Pairs of the last word of each file with the first word of the next file."""
+    files = edges.groupBy("file_name").agg(F.min_by("first", "line_no").alias("first"),
+                                           F.max_by("last", "line_no").alias("last"))
+    following = with_next(files, ["file_name"], ["first"])
+    return following.where(F.col("next_first").isNotNull()).select(F.concat("last", F.lit(" "), "next_first").alias("word"))
 
 
 def run_stream_bigram_counts(spark: SparkSession, source: str, checkpoint: str, state: str, output: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             file_buckets: int, max_files_per_trigger: int | None = None) -> DataFrame:
     """Corpus-wide bigram counts kept up to date as lines arrive in any order.
 
-    Per micro-batch N, all stored under N so that a replayed batch rewrites the same
-    rows:
-
-    * pairs inside the batch's lines (partial counts);
-    * one edge row (first and last token) per non-empty line, bucketed by file name;
-    * for the files the batch touched, the change in their within-file seam pairs:
-      seams over all their edges minus seams over their edges before N (late lines
-      split old seams, so a change can be negative);
-    * per-file first and last edges, and the cross-file seams over that one-row-per-file
-      summary.
-
-    The published counts are those of batch N - 1 plus the batch's inner pairs and
-    within-file change, plus the change in cross-file seams. A batch therefore reads
-    its own rows, the edge buckets of the files it touched and the file summary, never
-    the whole corpus.
+    A micro-batch stores by how much it changes each pair's count: the pairs inside its
+    lines, and the seams between lines and between files as they are now, less the seams as
+    they were before (a late line splits an old seam). The counts are the sums of all changes.
+
+    Seams are made from the first and last word of each line, stored in ``file_buckets``
+    groups of files. A batch reads the groups of the files it touches, and the first and
+    last lines of all files. Choose well above the number of files in a batch, and keep the
+    number for as long as ``state`` is used.
     """
-    from tillwise.operators.text_counts import edge_seams
     lines = read_lines_stream(spark, source, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        toks = batch.select("file_name", "line_no", tokens(F.col("value")).alias("t"))
-        inner = (toks.select(F.explode(adjacent_pairs(F.col("t"))).alias("word"))
-                 .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-        edges = (toks.where(F.size("t") > 0)
-                 .select("file_name", "line_no", F.col("t")[0].alias("first"), F.element_at("t", -1).alias("last"))
-                 .withColumn("file_bucket", F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int")))
-        _write_batch(inner, f"{state}/inner", batch_id)
-        _write_batch(edges, f"{state}/edges", batch_id, ["file_bucket"])
-
-        stored_edges = _stored(spark, f"{state}/edges", _EDGES, "file_bucket int, batch_id int")
-        new_edges = stored_edges.where(F.col("batch_id") == batch_id)
-        touched = new_edges.select("file_name", "file_bucket").distinct()
-        # At most FILE_BUCKETS small integers reach the Spark driver.
-        buckets = [r[0] for r in touched.select("file_bucket").distinct().collect()]
-        if buckets:
-            near = (stored_edges.where(F.col("file_bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
-                    .join(touched.select("file_name"), "file_name", "left_semi"))
-            after = edge_seams(near, "file").withColumn("count", F.lit(1).cast("long"))
-            before = edge_seams(near.where(F.col("batch_id") < batch_id), "file").withColumn(
-                "count", F.lit(-1).cast("long"))
-            delta = _sum_counts(after, before).where(F.col("count") != 0)
-            _write_batch(delta, f"{state}/file_delta", batch_id)
-
-        ends = new_edges.groupBy("file_name").agg(
-            F.min("line_no").alias("first_line"), F.min_by("first", "line_no").alias("first"),
-            F.max("line_no").alias("last_line"), F.max_by("last", "line_no").alias("last"))
-        _write_batch(ends, f"{state}/ends", batch_id)
-        files = (_stored(spark, f"{state}/ends", _ENDS).where(F.col("batch_id") <= batch_id)
-                 .groupBy("file_name").agg(F.min_by("first", "first_line").alias("first"),
-                                           F.max_by("last", "last_line").alias("last")))
-        nxt = with_next(files, ["file_name"], ["first"])
-        cross = (nxt.where(F.col("next_first").isNotNull())
-                 .select(F.concat("last", F.lit(" "), "next_first").alias("word"))
-                 .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-        _write_batch(cross, f"{state}/cross", batch_id)
-
-        def at(name: str, b: int) -> DataFrame:
-            return _stored(spark, f"{state}/{name}", _COUNTS).where(F.col("batch_id") == b)
-
-        removed = at("cross", batch_id - 1).withColumn("count", -F.col("count"))
-        total = _sum_counts(at("published", batch_id - 1), at("inner", batch_id), at("file_delta", batch_id),
-                            at("cross", batch_id), removed).where(F.col("count") > 0)
-        _write_batch(total, f"{state}/published", batch_id)
-        at("published", batch_id).select("word", "count").write.mode("overwrite").parquet(output)
-
-    query = (lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(output)
+        words = batch.select("file_name", "line_no", tokens(F.col("value")).alias("t"))
+        edges = words.where(F.size("t") > 0).select(
+            "file_name", "line_no", F.col("t")[0].alias("first"), F.element_at("t", -1).alias("last"),
+            F.pmod(F.xxhash64("file_name"), F.lit(file_buckets)).alias("bucket"), F.lit(batch_id).alias("batch_id"))
+        (edges.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch_id").parquet(f"{state}/edges"))
+        ends = edges.groupBy("file_name").agg(
+            F.array_distinct(F.array(F.min(F.struct("line_no", "first", "last")),
+                                     F.max(F.struct("line_no", "first", "last")))).alias("ends"))
+        store_batch(ends.select("file_name", F.inline("ends")), batch_id, f"{state}/ends")
+
+        stored = stored_batches(spark, f"{state}/edges", f"{EDGES}, bucket long").where(F.col("batch_id") <= batch_id)
+        touched = stored.where(F.col("batch_id") == batch_id).select("bucket", "file_name").distinct()
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]  # at most file_buckets
+        near = stored.where(F.col("bucket").isin(buckets)).join(touched.select("file_name"), "file_name", "left_semi")
+        outer = stored_batches(spark, f"{state}/ends", EDGES).where(F.col("batch_id") <= batch_id)
+        earlier = F.col("batch_id") < batch_id
+        changes = words.select(F.explode(adjacent_pairs(F.col("t"))).alias("word"), F.lit(1).alias("n"))
+        for seams, n in [(edge_seams(near, "file"), 1), (edge_seams(near.where(earlier), "file"), -1),
+                         (file_seams(outer), 1), (file_seams(outer.where(earlier)), -1)]:
+            changes = changes.unionByName(seams.withColumn("n", F.lit(n)))
+        store_batch(changes.groupBy("word").agg(F.sum("n").alias("count")).where("count != 0"), batch_id, output)
+
+    process_available(lines, process, checkpoint)
+    return (stored_batches(spark, output, COUNTS).groupBy("word").agg(F.sum("count").alias("count"))
+            .where(F.col("count") > 0))
 
 
 def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts over the lyric lines table read as a stream."""
-    from tillwise.config import scratch_path
-    from tillwise.sources.tables import table_path
     root = scratch_path(spark, "stream_word_counts")
     return run_stream_word_counts(spark, table_path(folder, "lyric_lines"), f"{root}/checkpoint",
                                   f"{root}/counts")
@@ -165,8 +107,6 @@ def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_bigram_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running corpus-wide bigram counts over the lyric lines table read as a stream."""
-    from tillwise.config import scratch_path
-    from tillwise.sources.tables import table_path
     root = scratch_path(spark, "stream_bigram_counts")
     return run_stream_bigram_counts(spark, table_path(folder, "lyric_lines"), f"{root}/checkpoint",
-                                    f"{root}/state", f"{root}/counts")
+                                    f"{root}/state", f"{root}/counts", file_buckets=64)
