@@ -196,3 +196,29 @@ def test_unusable_rates_leave_the_price(spark, rates):
         currency.convert_price_map(F.col("p"), F.col("c"), F.col("r"), "BYN"), currency.convert_price_json(F.col("p"), F.col("r"), "BYN"),
         currency.rate_problem(F.col("c"), F.col("r"), "BYN")).first()
     assert tuple(row) == (Decimal(10), 10.0, "no_rates")
+
+
+def test_text_lines_keep_their_numbers_in_files_read_in_parts(spark, workdir):
+    long = [f"line {i}" for i in range(1, 3001)]
+    texts = {"a.txt": "\n".join(long) + "\n", "b.txt": "x\r\n\r\ny", "c.txt": "", "d.log": "not read"}
+    for name, text in texts.items():
+        with open(os.path.join(workdir, name), "w", newline="") as f:
+            f.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        rows = files.read_text_lines(spark, workdir).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {}
+    for r in sorted(rows, key=lambda r: r.line_no):
+        got.setdefault(os.path.basename(r.file_name), []).append((r.line_no, r.value))
+    assert got == {"a.txt": list(enumerate(long, 1)), "b.txt": [(1, "x"), (2, ""), (3, "y")]}
+
+
+def test_single_csv_holds_rows_sorted_in_parallel(spark, workdir):
+    out = os.path.join(workdir, "sorted")
+    files.write_single_csv(spark.range(0, 5000, 1, 16).selectExpr("(id * 7919) % 5000 AS n"), out, sort_by=["n"])
+    (name,) = [f for f in os.listdir(out) if f.endswith(".csv")]
+    with open(os.path.join(out, name)) as f:
+        assert f.read().split() == ["n", *map(str, range(5000))]

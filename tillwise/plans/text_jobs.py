@@ -32,7 +32,7 @@ def _write_counts(spark: SparkSession, counts: DataFrame, output_path: str) -> D
 
 def run_word_counts(spark: SparkSession, input_folder: str, output_path: str) -> DataFrame:
     """Entry point: word counts of every .txt file under a folder, one CSV by count desc."""
-    return _write_counts(spark, tc.word_counts(files.read_text_lines(spark, input_folder)), output_path)
+    return _write_counts(spark, tc.word_counts(files.read_text_values(spark, input_folder)), output_path)
 
 
 def run_bigram_counts(spark: SparkSession, input_folder: str, output_path: str,

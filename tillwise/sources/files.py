@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.config import checkpoint_root
+
 # Header row, doubled-quote escaping, and values kept byte for byte: no trimming of
 # leading or trailing white space on write or read.
 CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
@@ -51,28 +53,46 @@ def read_csv_inferred(spark: SparkSession, path) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", True).csv(path)
 
 
+def _text_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    """Lines of every matching file under ``folder`` (recursively); large files are read in parts."""
+    text = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+            .option("lineSep", "\n").text(folder))
+    return text.select(F.col("_metadata.file_path").alias("file_name"),
+                       F.col("_metadata.file_block_start").alias("part"),
+                       F.regexp_replace("value", r"\r\z", "").alias("value"))
+
+
+def read_text_values(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
+    """``file_name`` and ``value`` of every line, for work that needs no line order."""
+    return _text_files(spark, folder, glob).select("file_name", "value")
+
+
 def read_text_lines(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
-    """One row per line of every matching file under ``folder`` (recursively).
+    """One row per line of every matching file: ``file_name, line_no, value``, counted from 1.
 
-    Returns ``file_name, line_no, value``, with 1-based line numbers. Each file is read
-    whole so that its lines keep their order; a trailing line break ends the last line
-    rather than opening an empty one.
+    Row ids rise within each part of a file that a task reads. Lines are numbered within
+    their part, then moved on by the lines of the file's earlier parts.
     """
-    files = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-             .text(folder, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_name"), "value"))
-    body = F.regexp_replace("value", r"\r?\n\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "value"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "value")
+    rows = _text_files(spark, folder, glob).withColumn("row", F.monotonically_increasing_id())
+    in_part = Window.partitionBy("file_name", "part").orderBy("row")
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("file_name", "part").agg(F.count(F.lit(1)).alias("lines")).select(
+        "file_name", "part", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return (rows.withColumn("n", F.row_number().over(in_part)).join(parts, ["file_name", "part"])
+            .select("file_name", (F.col("before") + F.col("n")).alias("line_no"), "value"))
 
 
 def write_single_csv(df: DataFrame, path: str, sort_by=None) -> None:
     """Write ``df`` as one CSV file with a header into folder ``path``, replacing it.
 
-    The upstream work stays parallel; the final write runs in one task, and with
-    ``sort_by`` so does the sort.
+    Rows are sorted in parallel and stored; the one task that writes the file only reads the
+    sorted parts one after the other.
     """
-    out = df.orderBy(*sort_by).coalesce(1) if sort_by else df.repartition(1)
+    if sort_by:
+        checkpoint_root(df.sparkSession)
+        out = df.orderBy(*sort_by).checkpoint().coalesce(1)
+    else:
+        out = df.repartition(1)
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
