@@ -11,17 +11,21 @@ from tillwise.plans.marts import dated_rows
 from tillwise.sources import tables
 
 
-def product_group_rows(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame) -> DataFrame:
-    """Kept purchase rows (``n``) per month, customer and product group, with the customer's age.
+def group_rows(purchases: DataFrame, articles: DataFrame) -> DataFrame:
+    """Purchase rows of catalogue articles (``n``) per month, customer and product group.
 
-    Purchases are counted per article before they meet the catalogue, and per group before
-    they meet the shoppers. Rows of articles without a group have a NULL group.
+    Purchases are counted per article before they meet the catalogue. Rows of articles
+    without a group have a NULL group.
     """
     per_article = dated_rows(purchases, columns=("t_dat", "customer_id", "article_id")).groupBy(
         "part_date", "customer_id", "article_id").agg(F.count(F.lit(1)).alias("n"))
-    per_group = per_article.join(article_groups(articles), "article_id").groupBy(
+    return per_article.join(article_groups(articles), "article_id").groupBy(
         "part_date", "customer_id", "product_group_name").agg(F.sum("n").alias("n"))
-    return per_group.join(shopper_profiles(shoppers), "customer_id")
+
+
+def product_group_rows(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame) -> DataFrame:
+    """``group_rows`` of known customers, with their age."""
+    return group_rows(purchases, articles).join(shopper_profiles(shoppers), "customer_id")
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +66,33 @@ def currency_mix_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     share = lambda c: F.try_divide(F.col(c).cast("double"), F.sum(c).over(everything).cast("double"))
     return mix.select("customer_id", "currency", "number_of_articles", "transaction_amount",
                       share("number_of_articles").alias("row_share"), share("transaction_amount").alias("spend_share"))
+
+
+def product_groups_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """In how many customer-months two product groups are bought together, and each of them at all.
+
+    Equal sets of groups are counted first, so pairs are made once for each different set.
+    """
+    rows = group_rows(tables.purchases(spark, folder), tables.articles(spark, folder))
+    sets = (rows.groupBy("part_date", "customer_id").agg(F.array_sort(F.collect_set("product_group_name")).alias("groups"))
+            .groupBy("groups").agg(F.count(F.lit(1)).alias("n")))
+    pairs = (sets.select("groups", "n", F.explode("groups").alias("group_a"))
+             .select("group_a", "n", F.explode("groups").alias("group_b")).where("group_a <= group_b")
+             .groupBy("group_a", "group_b").agg(F.sum("n").alias("both")))
+    alone = pairs.where("group_a = group_b")  # a group with itself: all its customer-months
+    return (pairs.where("group_a < group_b")
+            .join(alone.select("group_a", F.col("both").alias("months_a")), "group_a")
+            .join(alone.select("group_b", F.col("both").alias("months_b")), "group_b")
+            .select("group_a", "group_b", "both", "months_a", "months_b"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+PRODUCT_GROUPS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (
+  SELECT DISTINCT last_day(t_dat) AS part_date, customer_id, product_group_name AS g
+  FROM purchases JOIN articles USING (article_id) WHERE t_dat IS NOT NULL AND product_group_name IS NOT NULL),
+months AS (SELECT g, count(*) AS n FROM held GROUP BY g)
+SELECT a.g AS group_a, b.g AS group_b, count(*) AS both, any_value(ma.n) AS months_a, any_value(mb.n) AS months_b
+FROM held a JOIN held b ON a.part_date = b.part_date AND a.customer_id = b.customer_id AND a.g < b.g
+JOIN months ma ON ma.g = a.g JOIN months mb ON mb.g = b.g GROUP BY 1, 2"""

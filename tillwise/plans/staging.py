@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise import schemas
-from tillwise.sources import catalog, tables
+from tillwise.sources import catalog, files, tables
 
 
 def _table(spark: SparkSession, name: str, table: str | None) -> str:
@@ -41,6 +42,12 @@ def stage_articles(spark: SparkSession, folder: str, table: str | None = None) -
     return catalog.stage_table(raw, schemas.ARTICLES, _table(spark, "stg_articles", table))
 
 
+def load_delimited(spark: SparkSession, path: str, schema: StructType, table: str) -> DataFrame:
+    """Replace the contents of a declared table with plain comma-delimited text."""
+    catalog.declare_table(spark, table, schema)
+    return catalog.insert_overwrite(files.read_delimited(spark, path, schema), table)
+
+
 def as_basic_purchases(purchases: DataFrame) -> DataFrame:
     """The five basic columns; a value that does not fit its type becomes NULL.
 

@@ -33,8 +33,12 @@ def read_csv_typed(spark: SparkSession, path, schema: StructType,
 
 
 def read_csv_columns(spark: SparkSession, path, types: dict[str, str]) -> DataFrame:
-    """Only the named columns of a CSV with a header, each cast to its type."""
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    """Only the named columns of a CSV with a header, each cast to its type.
+
+    Columns are found by name, and a missing one fails. Quoted line breaks don't split a
+    record, so a file is read by one task: meant for catalogues and the like.
+    """
+    raw = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", True).csv(path)
     return raw.select(*[F.col(name).try_cast(dtype).alias(name) for name, dtype in types.items()])
 
 
@@ -44,8 +48,14 @@ def read_csv_text(spark: SparkSession, paths) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, path, schema: StructType, sep: str = ",") -> DataFrame:
-    """Delimited text bound by position with no header handling and no quoting at all."""
-    return spark.read.schema(schema).option("header", False).option("quote", "").option("sep", sep).csv(path)
+    """Plain delimited text bound by position: no header, no quoting, a row for every line.
+
+    Text is kept as it is, an empty field being empty text. Missing fields and numbers that
+    don't fit their type are NULL; surplus fields are dropped.
+    """
+    fields = F.split("value", re.escape(sep), -1)
+    return spark.read.text(path).select(*[F.get(fields, F.lit(i)).try_cast(f.dataType).alias(f.name)
+                                          for i, f in enumerate(schema.fields)])
 
 
 def read_csv_inferred(spark: SparkSession, path) -> DataFrame:
