@@ -4,6 +4,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -36,13 +38,15 @@ def test_read_csv_columns_and_delimited(spark, workdir):
         fh.write('a,b,price\n1,"x,y",0.5\n2,z,bad\n')
     got = files.read_csv_columns(spark, path, {"a": "int", "price": "decimal(10,2)"}).collect()
     assert [tuple(r) for r in got] == [(1, Decimal("0.50")), (2, None)]
+    with pytest.raises(AnalysisException):
+        files.read_csv_columns(spark, path, {"missing": "int"})
     raw = os.path.join(workdir, "d")
     os.makedirs(raw)
     with open(os.path.join(raw, "t.txt"), "w") as fh:
-        fh.write('1,"quoted\n2,plain\n')
+        fh.write('1,"quoted\n2, plain,surplus\n,\n4\n')
     schema = StructType([StructField("n", IntegerType()), StructField("s", StringType())])
     got = files.read_delimited(spark, raw, schema).collect()
-    assert [tuple(r) for r in got] == [(1, '"quoted'), (2, "plain")]
+    assert [tuple(r) for r in got] == [(1, '"quoted'), (2, " plain"), (None, ""), (4, None)]
 
 
 def test_staged_view_is_dropped_afterwards(spark):

@@ -10,8 +10,9 @@ import os
 import duckdb
 import pytest
 
-from tillwise.plans import mart_jobs, marts, profiling, reports, text_jobs
+from tillwise.plans import customer_mix, drill_down, mart_jobs, marts, profiling, reports, text_jobs
 from tillwise.sources import tables
+from tillwise.streaming import purchase_streams
 
 TABLE_NAMES = ("purchases", "shoppers", "articles", "lyric_lines")
 
@@ -79,6 +80,10 @@ CASES = {
     "describe_purchases": (profiling.describe_numeric_purchases, profiling.DESCRIBE_NUMERIC_PURCHASES_SQL),
     "describe_text": (profiling.describe_categorical_articles, profiling.DESCRIBE_CATEGORICAL_ARTICLES_SQL),
     "key_conflicts": (profiling.dimension_key_conflicts, profiling.DIMENSION_KEY_CONFLICTS_SQL),
+    "enriched": (drill_down.enriched_purchases, drill_down.ENRICHED_PURCHASES_SQL),
+    "rule_differences": (drill_down.mart_rule_differences, drill_down.MART_RULE_DIFFERENCES_SQL),
+    "bought_together": (customer_mix.product_groups_bought_together, customer_mix.PRODUCT_GROUPS_BOUGHT_TOGETHER_SQL),
+    "stream_recipients": (purchase_streams.stream_offer_recipients, purchase_streams.OFFER_RECIPIENTS_SQL),
     "bigrams": (text_jobs.bigram_counts_by_file, text_jobs.BIGRAM_COUNTS_BY_FILE_SQL),
     "tokens_per_file": (text_jobs.tokens_per_file, text_jobs.TOKENS_PER_FILE_SQL),
 }

@@ -4,6 +4,8 @@
     python -m tillwise.cli mart-currency-month --part-date 2018-12-31 --currency BYN --input DIR --output DIR
     python -m tillwise.cli mart-offers-month --part-date 2018-12-31 --currency BYN --level 3 --input DIR --output DIR
     python -m tillwise.cli mart-month-thirds --part-date 2018-12-31 --input DIR --output PATH [--staging-db DB]
+    python -m tillwise.cli mart-month-observed --part-date 2018-12-31 --input DIR --output PATH
+    python -m tillwise.cli mart-history --table DB.TABLE --input DIR [--part-date 2018-12-31 --output PATH]
     python -m tillwise.cli backfill --part-date 2018-12-31 --currency BYN --months 2 --input DIR --output DIR
     python -m tillwise.cli refresh-loyalty --part-date 2018-12-31 --currency BYN --level 3 --input DIR --output DIR
     python -m tillwise.cli word-counts --input TEXT_DIR --output PATH
@@ -12,6 +14,8 @@
 ``--input`` is a folder holding purchases, shoppers and articles (Parquet, or CSV with a
 header) or, for the text jobs, a folder of ``.txt`` files. Under spark-submit the
 session comes from the submit configuration; ``--master`` sets one for local runs.
+``mart-history`` stores the mart of all months as a table; with ``--part-date`` it also exports
+that month as one CSV file.
 """
 
 from __future__ import annotations
@@ -42,6 +46,10 @@ def _parser() -> argparse.ArgumentParser:
     job("mart-currency-month", date, cur)
     job("mart-offers-month", date, cur, level)
     job("mart-month-thirds", date, ("--staging-db", {"default": None}))
+    job("mart-month-observed", date)
+    history = sub.add_parser("mart-history")
+    for flag, required in [("--input", True), ("--table", True), ("--part-date", False), ("--output", False)]:
+        history.add_argument(flag, required=required)
     job("backfill", date, cur, ("--months", {"type": int, "default": 2}))
     job("refresh-loyalty", date, cur, level)
     job("word-counts")
@@ -50,7 +58,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv=None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job == "mart-history" and bool(args.part_date) != bool(args.output):
+        parser.error("an export needs both --part-date and --output")
     if args.master:
         spark = build_session(args.master)
     else:
@@ -65,6 +76,12 @@ def main(argv=None) -> None:
         mart_jobs.run_mart_offers_month(spark, args.part_date, args.currency, args.level, i, o)
     elif args.job == "mart-month-thirds":
         mart_jobs.run_mart_month_thirds(spark, args.part_date, i, o, args.staging_db)
+    elif args.job == "mart-month-observed":
+        mart_jobs.run_mart_month_observed(spark, args.part_date, i, o)
+    elif args.job == "mart-history":
+        stored = mart_jobs.mart_history_all_months(spark, i, args.table)
+        if o:
+            refresh.export_month(stored, args.part_date, o)
     elif args.job == "backfill":
         refresh.run_backfill_missing_months(spark, args.part_date, args.currency, args.months, i, o)
     elif args.job == "refresh-loyalty":

@@ -170,14 +170,17 @@ def mart_month_thirds(spark: SparkSession, folder: str, part_date=DEFAULT_PART_D
     return run_mart_month_thirds(spark, part_date, folder, out, staging_database)
 
 
+def run_mart_month_observed(spark: SparkSession, part_date, input_dir: str, output_path: str) -> DataFrame:
+    """Entry point: build the in-memory-rule mart of one month and write it as one CSV file."""
+    mart = marts.mart_observed(*_inputs(spark, input_dir), marts.month_range(part_date))
+    files.write_single_csv(mart, output_path, sort_by=["customer_id"])
+    return files.read_csv_typed(spark, output_path, schemas.MART_THIRDS)
+
+
 def mart_month_observed(spark: SparkSession, folder: str, part_date=DEFAULT_PART_DATE,
                         output_path: str | None = None) -> DataFrame:
     """One month under the in-memory rules, written as one CSV file."""
-    p, s, a = _inputs(spark, folder)
-    mart = marts.mart_observed(p, s, a, marts.month_range(part_date))
-    out = output_path or scratch_path(spark, "mart_month_observed")
-    files.write_single_csv(mart, out, sort_by=["customer_id"])
-    return files.read_csv_typed(spark, out, schemas.MART_THIRDS)
+    return run_mart_month_observed(spark, part_date, folder, output_path or scratch_path(spark, "mart_month_observed"))
 
 
 # ---------------------------------------------------------------- every month
