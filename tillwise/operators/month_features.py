@@ -107,12 +107,19 @@ def customer_months(rows: DataFrame) -> DataFrame:
     return rows.select("customer_id", "part_date").distinct()
 
 
-def tag_top_article(rows: DataFrame, null_prices: str = "last") -> DataFrame:
+def tag_top_article(rows: DataFrame, null_prices: str = "last", buyers: DataFrame | None = None) -> DataFrame:
     """Every row with its customer-month's top article as ``most_exp_article_id``.
 
     The top article comes from one grouped aggregation and is joined back on the
     (part_date, customer_id) key, so a customer with many rows is never ranked in one task.
+    With ``buyers`` (one row per customer) rows get its columns too, and those of others go.
     """
-    top = rows.groupBy("part_date", "customer_id").agg(
+    keys = ["part_date", "customer_id"]
+    top = rows.groupBy(*keys).agg(
         top_article(F.col("price"), F.col("t_dat"), F.col("article_id"), null_prices).alias("most_exp_article_id"))
-    return rows.join(top, ["part_date", "customer_id"], "left")
+    if buyers is not None:
+        top = top.join(buyers, "customer_id")
+    # The month is computed anew so that this side is shuffled for the join, where Spark can
+    # then split the rows of a customer who buys very much.
+    top = top.withColumn("part_date", month_end(F.col("part_date")))
+    return rows.join(top, keys, "left" if buyers is None else "inner")

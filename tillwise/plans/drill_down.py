@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise import schemas
 from tillwise.functions.customers import age_group
 from tillwise.operators.dimensions import shopper_profiles
-from tillwise.operators.month_features import top_article
+from tillwise.operators.month_features import tag_top_article
 from tillwise.plans import marts, mart_jobs
 from tillwise.sources import tables
 
@@ -18,14 +18,9 @@ KEYS = ["part_date", "customer_id"]
 def enriched_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Every mart purchase with its product group, the buyer's age group and top article of the month."""
     rows = marts.kept_rows(tables.purchases(spark, folder), tables.articles(spark, folder), extra=["id"])
-    top = rows.groupBy(*KEYS).agg(top_article(F.col("price"), F.col("t_dat"), F.col("article_id")).alias("most_exp_article_id"))
-    # The month is computed anew so that this side is shuffled for the last join, where
-    # Spark can then split the rows of a customer who buys very much.
-    buyers = top.join(shopper_profiles(tables.shoppers(spark, folder)), "customer_id").select(
-        F.last_day("part_date").alias("part_date"), "customer_id", "most_exp_article_id",
-        age_group(F.col("age")).alias("customer_group_by_age"))
-    return rows.join(buyers, KEYS).select("id", *KEYS, "article_id", "price", "product_group_name",
-                                          "customer_group_by_age", "most_exp_article_id")
+    buyers = shopper_profiles(tables.shoppers(spark, folder)).select("customer_id", age_group(F.col("age")).alias("customer_group_by_age"))
+    return tag_top_article(rows, buyers=buyers).select(
+        "id", *KEYS, "article_id", "price", "product_group_name", "customer_group_by_age", "most_exp_article_id")
 
 
 def mart_differences(left: DataFrame, right: DataFrame) -> DataFrame:
