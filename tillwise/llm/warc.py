@@ -98,8 +98,9 @@ def write_archive(pages: DataFrame, path: str, record_id: str = "page_id", url:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     text = F.coalesce(F.col(payload).cast("string"), F.lit(""))
     rows = pages.select(F.col(record_id).cast("long").alias("id"), F.col(url).cast("string").alias("url"), text.alias("payload"))
+    # Some SAMPLE_RECORDS rows in all, drawn where they lie: no task sends more than its share.
+    sample = rows.sample(min(1.0, SAMPLE_RECORDS / max(rows.count(), 1)), seed=1).withColumn("sha1", F.sha1("payload")).collect()
     rows = rows.withColumn("sha1", F.sha1("payload"))
-    sample = rows.orderBy(F.xxhash64("sha1", "id")).limit(SAMPLE_RECORDS).collect()
     texts = [r.payload.encode() for r in sample]
     dictionary = build_dictionary([record(r.id, r.url, date, r.sha1, len(t), t) for r, t in zip(sample, texts)])
 
