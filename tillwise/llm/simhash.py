@@ -136,7 +136,9 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     documents = stored(fingerprints(df.select(F.col(doc_id), F.col(text)), text, size), "fingerprints")
     distinct = stored(documents.groupBy("fingerprint").agg(F.min(doc_id).alias("first")), "distinct-fingerprints")
     total = distinct.count()
-    sample = np.array([r[0] for r in distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_ROWS).collect()], np.int64)
+    # Some SAMPLE_ROWS rows in all, drawn where they lie: no task sends more than its share.
+    drawn = distinct.select("fingerprint").sample(min(1.0, SAMPLE_ROWS / max(total, 1)), seed=1).collect()
+    sample = np.array([r[0] for r in drawn], np.int64)
     top = tree(sample.view(np.uint64), total, SHARD_ROWS, bits, np.random.default_rng(1))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
