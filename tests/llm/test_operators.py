@@ -109,6 +109,15 @@ def test_symbols_beyond_what_is_usual_are_rejected(spark):
     assert [r.doc_id for r in found.filter("not kept").collect()] == [999]
 
 
+def test_sources_full_of_symbols_are_rejected_and_those_with_some_are_kept(spark):
+    spam = lambda: " ".join(w + "###" for w in sentence(80).split())
+    texts = [("clean", sentence(80)) for _ in range(600)] + [("markup", sentence(80) + " #" * 18) for _ in range(250)]
+    texts += [("mixed", spam() if i % 5 < 2 else sentence(80)) for i in range(300)] + [("spam", spam()) for _ in range(250)]
+    df = spark.createDataFrame([(t, "en", s) for s, t in texts], "text string, lang string, source string")
+    found = quality_rules.judge(stored(quality_rules.measured(df), "counted")).groupBy("source", "kept").count().collect()
+    assert {tuple(r) for r in found} == {("clean", True, 600), ("markup", True, 250), ("mixed", True, 180), ("mixed", False, 120), ("spam", False, 250)}
+
+
 def test_toxicity_sees_through_disguise_and_spares_exceptions(spark):
     texts = ["you IDI0T", "such а mоron", "the trash can is full", "", None, "idiotic"]  # the second has Cyrillic letters
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")

@@ -5,11 +5,15 @@ of them, and a document is rejected where a measure lies far above what is usual
 Thresholds are joined back to the documents. Everything is built from Spark's own
 functions.
 
-A threshold is the upper quartile plus ``SPREADS`` times the distance from the median to
+A threshold is the median plus ``SPREADS`` times the distance from the lower quartile to
 it, with a least distance per measure, so that a uniform source rejects no ordinary
-document. Sketches of small groups say little: below ``MIN_DOCS`` documents the language's
-sketch stands in, which is merged from those of its sources, as is that of all documents
-for small languages.
+document. Bad text lies above the median, so it moves no threshold while it is less than
+half of a source. Where it is more, the thresholds of the language and of all documents
+bound that of the source: it may pass them by the least distance only.
+
+Sketches of small groups say little: below ``MIN_DOCS`` documents the language's sketch
+stands in, which is merged from those of its sources, as is that of all documents for
+small languages.
 """
 
 from __future__ import annotations
@@ -28,8 +32,10 @@ WORDS_LEAST = 50
 REPEATED_PERCENT = 50
 SPREADS = 6.0
 MIN_DOCS = 200
-# Measures that are high in bad text, and the least distance of a threshold from the quartile.
+# Measures that are high in bad text, and the least distance of a threshold from the median.
 MEASURES = {"symbol_share": 0.04, "repeat_share": 0.35, "duplicate_lines": 0.30, "word_length": 4.0}
+# Measures that mean the same in every language, so that all documents may bound them.
+COMPARABLE = {"symbol_share", "repeat_share"}
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -104,11 +110,17 @@ def fit_thresholds(counted: DataFrame, lang: str = "lang", source: str = "source
     by_lang, overall = groups.groupBy("lang").agg(*merged), groups.agg(*merged)
     quantile = lambda column, rank: F.kll_sketch_get_quantile_double(column, F.lit(rank))
 
-    def limits(level: str) -> Column:
-        columns = {k: F.col(f"{level}.{k}") for k in MEASURES}
-        return F.struct(*((quantile(c, 0.75) + F.greatest(
-            SPREADS * (quantile(c, 0.75) - quantile(c, 0.5)), F.lit(MEASURES[k]))).alias(k) for k, c in columns.items()))
+    def usual(level: str, k: str, low: float = 0.25, middle: float = 0.5) -> Column:
+        at = lambda rank: quantile(F.col(f"{level}.{k}"), rank)
+        return at(middle) + F.greatest(SPREADS * (at(middle) - at(low)), F.lit(MEASURES[k]))
+
+    def limit(level: str, k: str) -> Column:
+        bounds = [usual("language", k)] if level == "own" else []
+        if k in COMPARABLE:  # from low ranks, since one bad source may hold most documents
+            bounds.append(usual("everything", k, 0.1, 0.25))
+        return reduce(F.least, (b + MEASURES[k] for b in bounds), usual(level, k))
 
+    limits = lambda level: F.struct(*(limit(level, k).alias(k) for k in MEASURES))
     chosen = F.when(F.col("own.docs") >= MIN_DOCS, limits("own")).when(
         F.col("language.docs") >= MIN_DOCS, limits("language")).otherwise(limits("everything"))
     return groups.alias("own").join(by_lang.alias("language"), F.col("own.lang").eqNullSafe(F.col("language.lang"))).join(
