@@ -144,6 +144,15 @@ def test_known_spans_and_values_behind_trusted_labels(spark):
     assert (masked[9], masked[10], masked[11], masked[12]) == ("contact: <email> now", "time: 12:30:55", None, "<email>")
 
 
+def test_labels_are_learned_from_values_found_behind_others(spark):
+    rows = [("contact", f"jo{i}@mail.example", "email") for i in range(9)] + [("contact", f"K-{i:05}", None) for i in range(50)]
+    rows += [("member", f"K-{i:05}", None) for i in range(70)] + [("account", f"K-{i:05}", None) for i in range(60, 90)]
+    rows += [("colour", f"jo{i}@mail.example", "email") for i in range(6)] + [("colour", f"red{i}", None) for i in range(9)]
+    rows += [("order", f"2024-{i:05}", None) for i in range(50)]
+    found = personal_data.announcing_labels(spark.createDataFrame(rows, "label string, value string, kind string"))
+    assert {tuple(r) for r in found.collect()} == {("contact", "email"), ("member", "email"), ("account", "email")}
+
+
 def test_groups_of_near_duplicates(documents, rows):
     prints = [simhash.fingerprint(t) for _, t in rows]
     group = {p: {p} for p in prints}

@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by format. They
 are the seeds of a bootstrap: the labels in front of them (``contact: ...``) are lexical
-patterns, labels and the values behind them form a graph, and a few rounds of scoring
-settle which labels announce personal data. What else stands behind such a label and
+patterns, labels and the values behind them form a graph, and what is found behind one
+label is a seed for the others, until no label is added. What else stands behind such a label and
 looks like an identifier is personal data too. Everything is built from Spark's own
 functions.
 """
@@ -28,9 +28,8 @@ FORMATS = {
 # A label, a colon or equals sign, and a value: a number with inner spaces or one word.
 LABELLED = r"""(?<![\p{L}\p{N}_-])[\p{L}\p{N}_-]{2,40}+ ?[:=] ?["']?(?:\+?[0-9][0-9 ().-]{6,24}[0-9]|[^\s"']{1,200})"""
 LABEL_END = r"""^([\p{L}\p{N}_-]+) ?[:=] ?["']?"""
-ROUNDS = 3
 SEEDS_LEAST = 5  # different seeds that a label needs
-CONFIDENCE = 0.6  # least share of a label's values that are personal data
+CONFIDENCE = 0.6  # least share of seeds among a label's values, unknown identifiers left out
 SPAN = "struct<start:int,order:int,end:int,kind:string>"
 MATCH = "struct<start:int,end:int,value:string>"
 
@@ -93,27 +92,32 @@ def labelled_values(text: Column) -> Column:
     return F.when(text.rlike("[:=]"), values)
 
 
+def identifier(value: str) -> Column:
+    """Whether a value looks like an identifier."""
+    return F.col(value).rlike("[0-9]") & (F.length(value) >= 6)
+
+
 def announcing_labels(values: DataFrame) -> DataFrame:
     """``label`` and ``kind`` of the labels that announce personal data.
 
     ``values`` has a row for each labelled value: ``label``, ``value``, and the ``kind`` of
-    the format it has (null if none). A label's score is the mean score of its different
-    values. A value's score is 1 for a seed, else the best score among its labels if it
-    looks like an identifier, else 0. Both are updated ``ROUNDS`` times.
+    the format it has (null if none). Values with a kind are seeds. A label with enough of
+    them gives its kind to the identifiers behind it, which makes them seeds for all labels
+    in the next round. Identifiers without a kind say nothing about a label, other values
+    speak against it. Labels are only ever added, so the rounds end.
     """
-    graph = stored(values.groupBy("label", "value").agg(F.max("kind").alias("kind")), "labels")
-    enough = graph.groupBy("label").agg(F.count("kind").alias("seeds"), F.mode("kind").alias("kind")).filter(F.col("seeds") >= SEEDS_LEAST).drop("seeds")
-    edges = stored(graph.withColumnRenamed("kind", "seed").join(enough, "label"), "announcing")
-    identifier = F.col("value").rlike("[0-9]") & (F.length("value") >= 6)
-    score = F.col("seed").isNotNull().cast("double")
-    scored = edges.withColumn("score", score)
-    for _ in range(ROUNDS):
-        labels = scored.groupBy("label").agg(F.avg("score").alias("trust"))
-        best = edges.join(labels, "label").groupBy("value").agg(F.max("trust").alias("best"))
-        # Distrusted labels pass nothing on, so that doubts don't add up to certainty.
-        passed = F.when(identifier & (F.col("best") >= CONFIDENCE), F.col("best")).otherwise(0.0)
-        scored = stored(edges.join(best, "value").withColumn("score", F.greatest(score, passed)).drop("best"), "scored")
-    return scored.groupBy("label", "kind").agg(F.avg("score").alias("trust")).filter(F.col("trust") >= CONFIDENCE).select("label", "kind")
+    edges = stored(values.groupBy("label", "value").agg(F.max("kind").alias("kind")), "labels")
+    trusted = 0
+    while True:
+        against = F.count_if(F.col("kind").isNull() & ~identifier("value"))
+        labels = stored(edges.groupBy("label").agg(F.count("kind").alias("seeds"), against.alias("against"), F.mode("kind", True).alias("kind")).filter(
+            (F.col("seeds") >= SEEDS_LEAST) & (F.col("seeds") >= CONFIDENCE * (F.col("seeds") + F.col("against")))).select("label", "kind"), "announcing")
+        before, trusted = trusted, labels.count()
+        if trusted == before:
+            return labels
+        found = edges.filter(F.col("kind").isNull() & identifier("value")).join(labels.withColumnRenamed("kind", "found"), "label").groupBy(
+            "value").agg(F.mode("found", True).alias("found"))
+        edges = stored(edges.join(found, "value", "left").select("label", "value", F.coalesce("kind", "found").alias("kind")), "labels")
 
 
 def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
@@ -136,7 +140,7 @@ def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     values = stored(values.filter(F.length("value") > 0), "labelled-values")
     labels = stored(announcing_labels(values), "trusted-labels").withColumnRenamed("kind", "label_kind")
     order = reduce(lambda rest, at: F.when(F.col("label_kind") == at[1], at[0]).otherwise(rest), enumerate(FORMATS), F.lit(len(FORMATS)))
-    added = values.filter(F.col("kind").isNull() & F.col("value").rlike("[0-9]") & (F.length("value") >= 6)).join(labels, "label").groupBy(
+    added = values.filter(F.col("kind").isNull() & identifier("value")).join(labels, "label").groupBy(
         F.col("row").alias(row)).agg(F.collect_set(F.struct(
             "start", order.alias("order"), "end", F.col("label_kind").alias("kind")).cast(SPAN)).alias(new))
     spans = F.when(F.col(new).isNull(), F.col("known")).otherwise(F.sort_array(F.concat("known", new)))
