@@ -144,6 +144,14 @@ def test_known_spans_and_values_behind_trusted_labels(spark):
     assert (masked[9], masked[10], masked[11], masked[12]) == ("contact: <email> now", "time: 12:30:55", None, "<email>")
 
 
+def test_labelled_values_are_taken_to_their_end(spark):
+    values = ["1234-5678-X9", "12345678-9abc-4def-8123-456789abcdef", "20231234567A", "DE89 3704 0044 0532 0130 00", "AB 12 34 56 C",
+              "030 - 1234567", "+1 (22) 333-4444", "1234 5678-x9", "12:30:55", "k1" * 300, "a.b/c?d=1"]
+    df = spark.createDataFrame([(v, f'see id: {v}, or "id={v}" and more') for v in values], "value string, text string")
+    for r in df.select("value", personal_data.labelled_values(F.col("text")).alias("found")).collect():
+        assert [f.value for f in r.found] == [r.value] * 2
+
+
 def test_labels_are_learned_from_values_found_behind_others(spark):
     rows = [("contact", f"jo{i}@mail.example", "email") for i in range(9)] + [("contact", f"K-{i:05}", None) for i in range(50)]
     rows += [("member", f"K-{i:05}", None) for i in range(70)] + [("account", f"K-{i:05}", None) for i in range(60, 90)]

@@ -25,8 +25,11 @@ FORMATS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# A label, a colon or equals sign, and a value: a number with inner spaces or one word.
-LABELLED = r"""(?<![\p{L}\p{N}_-])[\p{L}\p{N}_-]{2,40}+ ?[:=] ?["']?(?:\+?[0-9][0-9 ().-]{6,24}[0-9]|[^\s"']{1,200})"""
+# A label, a colon or equals sign, and a value: groups with digits and spaces between them,
+# which may start and end with letters alone, or one word. Each group is taken to its end.
+GROUP = r"""(?=[^\s"']*[0-9])[A-Za-z0-9().+/-]++(?=[,;:!?]*+(?:[\s"']|\z))"""
+GROUPS = rf"""(?:[A-Z]{{1,4}} )?+{GROUP}(?: ++(?:[-/] ++)?+{GROUP})*+(?: [A-Z](?![^\s"'.,;:!?]))?+"""
+LABELLED = rf"""(?<![\p{{L}}\p{{N}}_-])[\p{{L}}\p{{N}}_-]{{2,40}}+ ?[:=] ?["']?(?:{GROUPS}|[^\s"']++)"""
 LABEL_END = r"""^([\p{L}\p{N}_-]+) ?[:=] ?["']?"""
 SEEDS_LEAST = 5  # different seeds that a label needs
 CONFIDENCE = 0.6  # least share of seeds among a label's values, unknown identifiers left out
