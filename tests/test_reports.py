@@ -87,6 +87,7 @@ def test_lookup_and_preview(spark, folder):
     assert [r.id for r in profiling.customer_lookup(spark, folder).collect()] == [1, 2, 3]  # c1 buys most
     assert len({r.id for r in profiling.preview_rows(spark, folder).collect()}) == 10
     assert dict(profiling.infer_purchase_schema(spark, folder).dtypes)["t_dat"] == "date"
+    assert dict(profiling.infer_purchase_schema(spark, folder).dtypes)["id"] == "int"  # stored as bigint
 
 
 def test_estimates_stay_within_their_error(spark, workdir):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.config import scratch_path
 from tillwise.operators import profile
 from tillwise.sources import files, tables
 
@@ -85,8 +86,10 @@ def infer_schema(spark: SparkSession, path: str) -> DataFrame:
 
 
 def infer_purchase_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw purchases file read with inferred column types."""
-    return infer_schema(spark, tables.table_path(folder, "purchases"))
+    """The purchases as raw CSV, read with column types inferred from the values."""
+    path = scratch_path(spark, "purchases")
+    spark.read.parquet(tables.table_path(folder, "purchases")).write.options(**files.CSV_OPTIONS).csv(path)
+    return files.read_csv_inferred(spark, path)
 
 
 def dimension_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
