@@ -7,7 +7,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import scratch_path
@@ -39,6 +40,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_files(df: DataFrame) -> DataFrame:
+    """``df`` if it reads rows straight from files, else a stored copy that does."""
+    try:
+        df.select("_metadata.row_index")
+        return df
+    except AnalysisException:
+        return stored(df, "rows")
+
+
+def row_key() -> Column:
+    """A key for each row of a DataFrame that reads files: its file and its place there.
+
+    It is the same in every scan, however Spark splits the files, so scans of one table can
+    be joined while executors come and go.
+    """
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """At most ``per_class`` labelled documents of each class, chosen by a hash of the id.
 

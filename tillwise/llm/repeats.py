@@ -6,7 +6,7 @@ Any passage of ``WINDOW`` = 2 * ``BLOCK`` words holds a whole reference block, s
 repeat has a hit. Hits are extended: the windows of ``WINDOW`` words around them are
 compared over the corpus, and runs of windows that occur earlier form maximal repeats.
 
-Documents are handled in chunks of consecutive rows. A chunk sends each of its distinct
+Documents are handled in chunks of neighbouring rows, bounded in rows and in bytes. A chunk sends each of its distinct
 window hashes once, packed, to the bucket for that hash, and gets back those that matter.
 A passage in very many documents therefore costs a bucket one entry per chunk.
 """
@@ -17,16 +17,18 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillwise.llm.common import read_table, unused
+from tillwise.llm.common import in_files, read_table, row_key, unused
 
 BLOCK = 10
 WINDOW = 2 * BLOCK
 CHUNK_BITS = 10  # rows of a chunk: 2 to this power, at most
+CHUNK_BYTES = 1 << 24  # texts of a chunk, unless it is a single one
 BUCKETS_PER_PARTITION = 4
+BUCKET_BYTES = 1 << 27  # input for each bucket, at most
 KEY_BITS = 39
 BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -96,36 +98,57 @@ def by_bucket(buckets: np.ndarray):
             yield int(buckets[start]), slice(start, end)
 
 
+def chunk_of(text: str) -> Column:
+    """The chunk of a row: neighbours in its file, the fewer the longer their texts are.
+
+    Texts of one size class share chunks, which holds these to ``CHUNK_BYTES``. The chunk
+    depends on the row alone, so every scan finds the same ones.
+    """
+    times = F.greatest(F.octet_length(text) / (CHUNK_BYTES >> CHUNK_BITS), F.lit(1.0))
+    bits = F.greatest(F.lit(CHUNK_BITS) - F.ceil(F.log2(F.coalesce(times, F.lit(1.0)))), F.lit(0)).cast("int")
+    key = row_key()
+    return F.xxhash64(key["file"], bits, F.call_function("shiftright", key["row"], bits))
+
+
+def bucket_count(df: DataFrame) -> int:
+    """Buckets for the windows of ``df``, by the shuffle partitions and by Spark's estimate of its size."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+
+
 def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``df`` without the words of repeated passages, with ``n_words`` and ``n_removed``.
 
     A word goes if a window of ``WINDOW`` words that covers it also starts earlier: in a
     document with a smaller id, or before it in the same text. All windows are those of
     the input. White space around words that stay is kept. Rows that share an id aren't
-    earlier than each other; a null id comes first. Null texts stay null and have no
-    words. ``df`` must be read from storage, since its rows are numbered in three scans.
+    earlier than each other; a null id comes first. Ids are whole numbers, else ValueError
+    is raised. Null texts stay null and have no words. Columns named ``n_words`` and
+    ``n_removed`` are replaced.
     """
-    spark = df.sparkSession
+    if df.schema[doc_id].dataType.typeName() not in ("byte", "short", "integer", "long"):
+        raise ValueError(f"{doc_id} must hold whole numbers")
+    df = in_files(df)
     names = [c for c in df.columns if c not in ("n_words", "n_removed")]
-    buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(df)
     group, = unused(df, "chunk")
-    numbered = df.select(*(F.col(f"`{c}`") for c in names), F.shiftright(
-        F.monotonically_increasing_id(), CHUNK_BITS).alias(group))
+    numbered = df.select(*(F.col(f"`{c}`") for c in names), chunk_of(text).alias(group))
 
     def look_up(batches):
         """The rolling windows of each chunk; bit 0 marks reference blocks and local repeats."""
         for batch in batches:
             chunks = batch.column(group).to_numpy()
-            for chunk, rows in by_bucket(chunks):
-                words = Words(batch.column(text)[rows].to_pylist())
+            order = np.argsort(chunks, kind="stable")
+            for chunk, rows in by_bucket(chunks[order]):
+                words = Words(batch.column(text).take(pa.array(order[rows])).to_pylist())
                 starts, hashes = words.windows(BLOCK)
                 aligned = (starts - words.first[words.text[starts]]) % BLOCK == 0
                 keys = anchor_keys(hashes, buckets)
-                order, begins, counts = groups(keys)
+                places, begins, counts = groups(keys)
                 if not len(begins):
                     continue
-                marked = np.logical_or.reduceat(aligned[order], begins) | (counts > 1)
-                keys = keys[order[begins]]
+                marked = np.logical_or.reduceat(aligned[places], begins) | (counts > 1)
+                keys = keys[places[begins]]
                 sent = (keys & np.uint64((1 << KEY_BITS) - 1)) << np.uint64(1) | marked
                 parts = list(by_bucket((keys >> np.uint64(KEY_BITS)).astype(np.int64)))
                 yield pa.RecordBatch.from_arrays(
