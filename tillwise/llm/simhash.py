@@ -23,10 +23,11 @@ from tillwise.llm.components import components
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
-# Every level of the tree copies fingerprints, so shards are as large as a task does at ease.
-SHARD_ROWS = 65_536
+# Every level of the tree copies fingerprints near its boundary, so there are few shards until
+# these are as large as a task does at ease.
+SHARDS, SHARD_ROWS = 16, 1 << 19
 SAMPLE_ROWS = 20_000
-LEAF_ROWS = 400
+LEAF_ROWS = 800
 
 
 def fingerprint(text: str | None, size: int = SHINGLE_WORDS) -> int:
@@ -71,14 +72,13 @@ def split(prints: np.ndarray, bits: int, rng: np.random.Generator) -> tuple[np.u
 
     None where no point leaves both sides clearly smaller, as among near copies.
     """
-    best, least = None, 0.9 * len(prints)
+    best, least, radii = None, 0.9 * len(prints), np.arange(64)
     for point in rng.choice(prints, 6):
         upto = np.cumsum(np.bincount(distance(prints, point), minlength=65 + bits))
-        for radius in range(64):
-            near, far = upto[min(radius + bits, 64)], len(prints) - upto[radius]
-            cost = max(near, far) + 0.5 * (near + far - len(prints))
-            if far and cost < least:
-                best, least = (point, radius), cost
+        near, far = upto[np.minimum(radii + bits, 64)], len(prints) - upto[radii]
+        cost = np.where(far > 0, np.maximum(near, far) + 0.5 * (near + far - len(prints)), np.inf)
+        if cost.min() < least:
+            best, least = (point, int(cost.argmin())), cost.min()
     return best
 
 
@@ -113,7 +113,12 @@ def link(prints: np.ndarray, bits: int) -> Iterator[tuple[int, int]]:
             away = distance(own, cut[0])
             pending += [own[away <= cut[1] + bits], own[away > cut[1]]]
             continue
-        while len(own):  # spread from one fingerprint to all that it reaches
+        if len(own) <= LEAF_ROWS:
+            a, b = np.nonzero(np.triu(np.bitwise_count(own[:, None] ^ own) <= bits, 1))
+            if len(a) <= 2 * len(own):
+                yield from zip(own[a].tolist(), own[b].tolist())
+                continue
+        while len(own):  # many are near each other: spread from one fingerprint to all that it reaches
             reached, own = [own[0]], own[1:]
             while reached and len(own):
                 at = reached.pop()
@@ -139,7 +144,7 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     # Some SAMPLE_ROWS rows in all, drawn where they lie: no task sends more than its share.
     drawn = distinct.select("fingerprint").sample(min(1.0, SAMPLE_ROWS / max(total, 1)), seed=1).collect()
     sample = np.array([r[0] for r in drawn], np.int64)
-    top = tree(sample.view(np.uint64), total, SHARD_ROWS, bits, np.random.default_rng(1))
+    top = tree(sample.view(np.uint64), total, min(max(total / SHARDS, LEAF_ROWS), SHARD_ROWS), bits, np.random.default_rng(1))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
