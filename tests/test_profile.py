@@ -61,3 +61,30 @@ def test_sample_rows_exact_repeatable_and_without_replacement(table):
     drawn = Counter(tuple(r) for r in first)
     assert all(n <= pool[row] for row, n in drawn.items())
     assert len(profile.sample_rows(table, 10_000, seed=1).collect()) == table.count()
+
+
+def test_samples_agree_whatever_the_number_of_counting_passes(table, monkeypatch):
+    every = {n: sorted(profile.sample_rows(table, n, seed=3).collect()) for n in (0, 1, 7, 200, 401, 402)}
+    monkeypatch.setattr(profile, "DRAW_BITS", 4)
+    monkeypatch.setattr(profile, "FEW_ROWS", 1)
+    for n, want in every.items():
+        assert sorted(profile.sample_rows(table, n, seed=3).collect()) == want
+        assert len(want) == min(n, 401)
+
+
+def test_a_sample_takes_one_of_many_equal_rows(spark):
+    same = spark.createDataFrame([(1, None)] * 500, "a int, b string")
+    assert profile.sample_rows(same, 3).collect() == [(1, None)] * 3
+
+
+def test_quartiles_of_skewed_and_special_values(spark, monkeypatch):
+    monkeypatch.setattr(profile, "BINS", 4)  # many passes
+    rng = np.random.default_rng(2)
+    columns = {"tail": np.exp(rng.normal(size=999) * 40), "wide": rng.choice([-1.7e308, 1.7e308, 5e-324, 0.0], 999), "same": np.full(999, -2.5),
+               "few": np.where(rng.random(999) < 0.9, 7.0, rng.random(999))}
+    df = spark.createDataFrame(list(zip(*(map(float, v) for v in columns.values()))), ", ".join(f"`{c}` double" for c in columns))
+    for r in profile.describe_numeric(df, columns).collect():
+        assert (r.q25, r.q50, r.q75) == pytest.approx(tuple(_quartiles(columns[r.column_name])), rel=1e-12)
+    special = spark.createDataFrame([(float(x),) for x in ("-inf", "-inf", "1", "2", "inf", "nan", "nan", "nan", "nan")], "x double")
+    r = profile.describe_numeric(special, ["x"]).first()
+    assert (r["count"], r["min"], r["q25"], r["q50"]) == (9, -np.inf, 1.0, np.inf) and np.isnan(r["q75"])

@@ -50,6 +50,25 @@ def busiest_third(s1: Column, s2: Column, s3: Column) -> Column:
             .when(s3 == top, F.lit(3)).cast("int"))
 
 
+def distinct_groups(group: Column) -> Column:
+    """Aggregate: how many different product groups occur, exactly.
+
+    Each task keeps the set of a customer-month's groups and sets are merged after the
+    shuffle. There are few groups, and unlike ``count_distinct`` this needs no shuffle of
+    its own for every (customer-month, group).
+    """
+    return F.size(F.collect_set(group)).cast("long")
+
+
+def ordered_sum(value: Column) -> Column:
+    """Aggregate: the sum of doubles, the same in whatever order their rows arrive.
+
+    Doubles add up to slightly different sums in different orders. Amounts are summed as
+    decimals instead, where they fit.
+    """
+    return F.when(F.max(F.abs(value)) < 1e12, F.sum(value.try_cast("decimal(38,18)")).cast("double")).otherwise(F.sum(value))
+
+
 def basic_features(rows: DataFrame, price: str = "price", extra_keys=()) -> DataFrame:
     """Core mart features over kept rows (known customer and article).
 
@@ -63,7 +82,7 @@ def basic_features(rows: DataFrame, price: str = "price", extra_keys=()) -> Data
         F.sum(p).alias("transaction_amount"),
         top_article(p, F.col("t_dat"), F.col("article_id"), "last").alias("most_exp_article_id"),
         F.count(F.lit(1)).alias("number_of_articles"),
-        F.count_distinct("product_group_name").alias("number_of_product_groups"),
+        distinct_groups(F.col("product_group_name")).alias("number_of_product_groups"),
     )
 
 
@@ -79,7 +98,7 @@ def thirds_features(rows: DataFrame, null_prices: str) -> DataFrame:
         F.sum(F.when(known, F.coalesce(p, F.lit(0)))).alias("transaction_amount"),
         top_article(p, t, a, null_prices).alias("most_exp_article_id"),
         F.count_if(known).alias("number_of_articles"),
-        F.count_distinct(F.when(known, F.col("product_group_name"))).alias("number_of_product_groups"),
+        distinct_groups(F.when(known, F.col("product_group_name"))).alias("number_of_product_groups"),
         third_spend(t, p, 1).alias("s1"), third_spend(t, p, 2).alias("s2"),
         third_spend(t, p, 3).alias("s3"),
         F.count_if(p.isNotNull()).alias("priced_rows"),
@@ -94,10 +113,10 @@ def offers_features(rows: DataFrame) -> DataFrame:
     """Core features on converted double prices plus the favourite product group."""
     p = F.col("price")
     return rows.groupBy("part_date", "customer_id").agg(
-        F.sum(p).alias("transaction_amount"),
+        ordered_sum(p).alias("transaction_amount"),
         top_article(p, F.col("t_dat"), F.col("article_id"), "last").alias("most_exp_article_id"),
         F.count(F.lit(1)).alias("number_of_articles"),
-        F.count_distinct("product_group_name").alias("number_of_product_groups"),
+        distinct_groups(F.col("product_group_name")).alias("number_of_product_groups"),
         F.mode("product_group_name", True).alias("most_freq_product_group_name"),
     )
 
