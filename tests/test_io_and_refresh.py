@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from tests import fixtures as fx
@@ -48,6 +49,26 @@ def test_staging_failure_keeps_previous_table(spark, workdir):
     assert spark.table(table).collect()[0]["price"] == Decimal("1.50")
 
 
+def test_a_load_that_stops_while_writing_keeps_the_previous_table(spark, workdir):
+    db = catalog.ensure_database(spark, "tillwise_test_stop", os.path.join(workdir, "wh3"))
+    table = f"{db}.numbers"
+    catalog.create_table_as(spark.range(5), table)
+    with pytest.raises(Exception, match="stopped"):
+        catalog.create_table_as(spark.range(50).select(F.when(F.col("id") < 40, F.col("id")).otherwise(F.raise_error(F.lit("stopped")))), table)
+    assert spark.table(table).count() == 5
+    catalog.create_table_as(spark.table(table).selectExpr("id + 1 AS more", "'x' AS other"), table)  # from itself, with other columns
+    assert sorted(map(tuple, spark.table(table).collect())) == [(i, "x") for i in range(1, 6)]
+
+
+def test_inferring_from_the_first_rows_only(spark, workdir):
+    path = os.path.join(workdir, "mixed.csv")
+    with open(path, "w") as f:
+        f.write("n,s\n" + "".join(f'{i},"a, ""{i}"""\n' for i in range(20)) + "late,text\n")
+    head = files.read_csv_inferred(spark, path, rows=7)
+    assert head.dtypes == [("n", "int"), ("s", "string")] and sorted(map(tuple, head.collect())) == [(i, f'a, "{i}"') for i in range(7)]
+    assert files.read_csv_inferred(spark, path).dtypes[0] == ("n", "string")
+
+
 def test_basic_typed_price_misfits_become_null(spark):
     p = fx.purchases(spark, [(dt.date(2018, 12, 1), "c1", 1, 100.0), (dt.date(2018, 12, 1), "c1", 1, 99.5)])
     got = [r["price"] for r in staging.as_basic_purchases(p).collect()]
@@ -189,7 +210,6 @@ def test_two_loads_keep_their_own_rows(spark, workdir):
 def test_unusable_rates_leave_the_price(spark, rates):
     from decimal import Decimal
 
-    from pyspark.sql import functions as F
 
     from tillwise.functions import currency
     row = spark.createDataFrame([(Decimal(10), "USD", rates)], "p decimal(22,16), c string, r string").select(
@@ -216,6 +236,21 @@ def test_text_lines_keep_their_numbers_in_files_read_in_parts(spark, workdir):
     assert got == {"a.txt": list(enumerate(long, 1)), "b.txt": [(1, "x"), (2, ""), (3, "y")]}
 
 
+def test_text_lines_keep_their_numbers_when_files_are_split_anew(spark, workdir):
+    with open(os.path.join(workdir, "a.txt"), "w") as f:
+        f.write("\n".join(f"line {i}" for i in range(1, 5001)))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "9000")
+        lines = files.read_text_lines(spark, workdir)
+        spark.conf.set(key, "2500")  # as if more cores had joined before the lines are read
+        rows = lines.collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted((r.line_no, r.value) for r in rows) == [(i, f"line {i}") for i in range(1, 5001)]
+
+
 def test_single_csv_holds_rows_sorted_in_parallel(spark, workdir):
     out = os.path.join(workdir, "sorted")
     files.write_single_csv(spark.range(0, 5000, 1, 16).selectExpr("(id * 7919) % 5000 AS n"), out, sort_by=["n"])

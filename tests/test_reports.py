@@ -5,10 +5,11 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from tillwise import cli
-from tillwise.plans import customer_mix, drill_down, late_purchases, marts, profiling, refresh, reports, text_jobs
+from tillwise.plans import customer_mix, drill_down, full_load, late_purchases, marts, profiling, refresh, reports, text_jobs
 from tillwise.sources import catalog
 
 LINES = [("b.txt", 1, "One two. Two"), ("b.txt", 2, ""), ("a.txt", 1, "two ONE")]
@@ -110,21 +111,31 @@ def test_late_purchases_give_the_mart_of_all_purchases(spark, workdir):
     bought, shoppers, articles = fx.purchases(spark), fx.shoppers(spark), fx.articles(spark)
     late = bought.where("id IN (3, 7, 16, 18)")  # c1 in December and January, c4, and an unknown customer
     earlier = bought.where("id NOT IN (3, 7, 16, 18)")
-    late_purchases.store_months(marts.mart_basic(earlier, shoppers, articles), workdir)
+    late_purchases.add_purchases(earlier, articles, workdir, "first")
     for _ in range(2):  # a rerun changes nothing
-        report = late_purchases.merge_late_purchases(earlier, late, shoppers, articles, workdir).collect()
+        report = late_purchases.merge_late_purchases(late, shoppers, articles, workdir, "second").collect()
         assert sorted((tuple(map(_plain, r)) for r in report), key=repr) == [
             (DEC, "c1", 0.4, 0.7, 3, 4, 2, 3), (DEC, "c4", None, None, None, 1, None, 1), (JAN, "c1", None, 0.1, None, 1, None, 1)]
         whole = marts.mart_basic(bought, shoppers, articles)
-        stored = spark.read.parquet(workdir).select(*whole.columns)
+        stored = late_purchases.stored_mart(spark, workdir, shoppers)
         assert sorted(map(repr, stored.collect())) == sorted(map(repr, whole.collect()))
+    added = spark.read.parquet(f"{workdir}/delivery=second")  # only the customers it touches
+    assert sorted(r.customer_id for r in added.collect()) == sorted(r.customer_id for r in late.collect())
+
+
+def test_a_mart_from_many_deliveries_equals_one_from_all_purchases(spark, workdir):
+    bought, shoppers, articles = fx.purchases(spark), fx.shoppers(spark), fx.articles(spark)
+    for part in range(4):
+        late_purchases.add_purchases(bought.where(F.abs(F.hash("id")) % 4 == part), articles, workdir, str(part))
+    assert sorted(map(repr, late_purchases.stored_mart(spark, workdir, shoppers).collect())) == sorted(
+        map(repr, marts.mart_basic(bought, shoppers, articles).collect()))
 
 
 def test_nothing_delivered_changes_nothing(spark, workdir):
     bought, shoppers, articles = fx.purchases(spark), fx.shoppers(spark), fx.articles(spark)
-    late_purchases.store_months(marts.mart_basic(bought, shoppers, articles), workdir)
-    assert late_purchases.merge_late_purchases(bought, bought.limit(0), shoppers, articles, workdir).collect() == []
-    assert spark.read.parquet(workdir).count() == 11
+    late_purchases.add_purchases(bought, articles, workdir, "first")
+    assert late_purchases.merge_late_purchases(bought.limit(0), shoppers, articles, workdir, "second").collect() == []
+    assert late_purchases.stored_mart(spark, workdir, shoppers).count() == 11
 
 
 def test_history_command_stores_all_months_and_exports_one(spark, folder, workdir):
@@ -135,3 +146,19 @@ def test_history_command_stores_all_months_and_exports_one(spark, folder, workdi
     assert [r.customer_id for r in exported.collect()] == ["c1", "c2", "c3", "c4", "c5"]
     cli.main(["mart-month-observed", "--input", folder, "--part-date", "2018-12-31", "--output", f"{workdir}/observed"])
     assert spark.read.option("header", True).csv(f"{workdir}/observed").count() == 4
+
+
+def test_full_load_counts_every_relation_and_stores_the_history_mart(spark, workdir):
+    inputs = fx.purchases(spark), fx.shoppers(spark), fx.articles(spark)
+    db = catalog.ensure_database(spark, f"load_{uuid.uuid4().hex[:8]}", f"{workdir}/db")
+    for _ in range(2):  # a second load replaces the first
+        counts = {r.relation: r.rows for r in full_load.run_full_load(*inputs, db).collect()}
+    months = {(t and (t.year, t.month), c) for t, c, *_ in fx.MART_ROWS}
+    known = {(t and (t.year, t.month), c) for t, c, a, _ in fx.MART_ROWS if a != 99}
+    assert counts == {
+        "stg_transactions": len(fx.MART_ROWS), "v_transactions_part_date_full": len(fx.MART_ROWS), "stg_customers": inputs[1].count(),
+        "stg_articles": inputs[2].count(), "mv_most_expensive_articles": len(months), "mv_most_active_month_decades": len(months),
+        "mv_aggregated_transactions_by_month": len(known), "dm_transactions_by_month": 11}
+    want = marts.mart_history(*inputs)
+    assert sorted(map(repr, spark.table(f"{db}.dm_transactions_by_month").select(*want.columns).collect())) == sorted(map(repr, want.collect()))
+    assert {t.name for t in spark.catalog.listTables(db)} == {"stg_transactions", "stg_customers", "stg_articles", "dm_transactions_by_month"}

@@ -1,39 +1,45 @@
-"""Merging purchases that arrive late into a stored basic mart."""
+"""A basic mart that takes in purchases as they are delivered, late ones too.
+
+The mart is stored as mergeable states of its customer-months. A delivery adds states for
+the customer-months it touches; all others stay as they are, and earlier purchases are not
+read again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.config import checkpoint_root
-from tillwise.plans.marts import kept_rows, mart_basic
-from tillwise.plans.refresh import only_months
-from tillwise.sources import files
+from tillwise import schemas
+from tillwise.operators import mart_state
+from tillwise.plans.marts import finish, kept_rows, with_profile
 
 VALUES = ("transaction_amount", "number_of_articles", "most_exp_article_id")
 
 
-def store_months(mart: DataFrame, path: str) -> None:
-    """Store mart rows in a folder for each month, replacing only the months they hold."""
-    (files.clustered_for_partitions(mart, ["part_date"]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("part_date").parquet(path))
+def add_purchases(delivered: DataFrame, articles: DataFrame, store: str, delivery: str) -> None:
+    """Add the purchases of one delivery to a store; doing it again changes nothing."""
+    mart_state.store_delivery(mart_state.states(kept_rows(delivered, articles)), store, delivery)
+
+
+def stored_mart(spark: SparkSession, store: str, shoppers: DataFrame) -> DataFrame:
+    """The basic mart of all purchases that a store was given."""
+    features = mart_state.features(mart_state.merged(mart_state.read_store(spark, store)))
+    return finish(with_profile(features, shoppers), schemas.MART_BASIC)
 
 
-def merge_late_purchases(earlier: DataFrame, delivered: DataFrame, shoppers: DataFrame, articles: DataFrame,
-                         mart_path: str) -> DataFrame:
-    """Rebuild the stored months that gain rows; returns each changed customer-month, old and new.
+def merge_late_purchases(delivered: DataFrame, shoppers: DataFrame, articles: DataFrame, store: str, delivery: str) -> DataFrame:
+    """Add a late delivery to a store; returns each changed customer-month, old and new.
 
-    Months are built from the purchases themselves, never by adding to stored totals, so a
-    rerun after a stop gives the same mart and the same report.
+    Old values are those without this delivery, so a rerun after a stop gives the same
+    store and the same report. Rows of unknown customers are stored but not reported.
     """
-    checkpoint_root(earlier.sparkSession)
-    gained = (kept_rows(delivered, articles).select("part_date", "customer_id").distinct()
-              .join(shoppers.select("customer_id"), "customer_id", "left_semi").checkpoint())
-    months = sorted(r.part_date for r in gained.select("part_date").distinct().collect())
-    old = mart_basic(only_months(earlier, months), shoppers, articles)
-    new = mart_basic(only_months(earlier.unionByName(delivered), months), shoppers, articles).checkpoint()
-    store_months(new, mart_path)
-    keys = ["part_date", "customer_id"]
-    named = lambda mart, prefix: mart.select(*keys, *[F.col(c).alias(prefix + c) for c in VALUES])
-    report = gained.join(named(new, "new_"), keys).join(named(old, "old_"), keys, "left")
+    add_purchases(delivered, articles, store, delivery)
+    keys = list(mart_state.KEYS)
+    states = mart_state.read_store(delivered.sparkSession, store)
+    late = F.col(mart_state.DELIVERY) == delivery
+    touched = states.where(late).select(*keys).join(shoppers.select("customer_id"), "customer_id", "left_semi")
+    states = states.join(touched, keys, "left_semi")
+    named = lambda some, prefix: mart_state.features(mart_state.merged(some)).select(*keys, *[F.col(c).alias(prefix + c) for c in VALUES])
+    report = named(states, "new_").join(named(states.where(~late), "old_"), keys, "left")
     return report.select(*keys, *[p + c for c in VALUES for p in ("old_", "new_")])

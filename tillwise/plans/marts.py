@@ -15,7 +15,7 @@ and in what loyalty means:
 * ``mart_observed``: the in-memory rules: NULL age is young, NULL prices are unranked,
   loyalty only over preceding months that hold data.
 
-Builders are lazy and take DataFrames; month ranges are ``(first_day, last_day)``
+Builders take DataFrames and are lazy, but for ``mart_history``; month ranges are ``(first_day, last_day)``
 date pairs or ``None`` for every month. Dimension rows are reduced to one per key
 first; facts are aggregated per customer-month before meeting the shopper table.
 """
@@ -72,11 +72,12 @@ def _in_months(months) -> Column:
     return F.col("part_date").between(F.lit(as_date(first)), F.lit(as_date(last)))
 
 
-def _finish(df: DataFrame, schema) -> DataFrame:
+def finish(df: DataFrame, schema) -> DataFrame:
+    """The declared columns of a mart, in their declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _with_profile(features: DataFrame, shoppers: DataFrame, null_age_as: str = RETIRED) -> DataFrame:
+def with_profile(features: DataFrame, shoppers: DataFrame, null_age_as: str = RETIRED) -> DataFrame:
     """Keep customer-months of known customers and add their age group."""
     profiles = shopper_profiles(shoppers)
     return (features.join(profiles, "customer_id", "inner")
@@ -100,7 +101,7 @@ def kept_rows(purchases: DataFrame, articles: DataFrame, months=None, price: Col
 def mart_basic(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame, months=None) -> DataFrame:
     """Core columns for every month in ``months``."""
     feats = basic_features(kept_rows(purchases, articles, months))
-    return _finish(_with_profile(feats, shoppers), schemas.MART_BASIC)
+    return finish(with_profile(feats, shoppers), schemas.MART_BASIC)
 
 
 def mart_currency(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame, target: str,
@@ -127,7 +128,7 @@ def mart_currency_targets(purchases: DataFrame, shoppers: DataFrame, articles: D
         converted = F.when(F.col("dm_currency") == t, convert_price_map(
             F.col("price"), F.col("currency"), F.col("current_exchange_rate"), t)).otherwise(converted)
     feats = basic_features(rows.withColumn("price", converted), extra_keys=("dm_currency",))
-    return _finish(_with_profile(feats, shoppers), schemas.MART_CURRENCY)
+    return finish(with_profile(feats, shoppers), schemas.MART_CURRENCY)
 
 
 def mart_offers(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame, target: str,
@@ -143,7 +144,7 @@ def mart_offers(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame,
     rows = kept_rows(purchases, articles, extend_back(months, lookback), price,
                      extra=("current_exchange_rate",))
     feats = offers_features(rows.where(_in_months(months)))
-    mart = _with_profile(feats, shoppers)
+    mart = with_profile(feats, shoppers)
     # Every month's look-back lies inside the data when all months are built, and the
     # mart rows are then the activity itself.
     activity = None if months is None else customer_months(rows)
@@ -154,14 +155,13 @@ def mart_offers(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame,
             .withColumn("offer", offer_flag(F.col("customer_loyalty"), F.col("club_member_status"),
                                             F.col("fashion_news_frequency")))
             .withColumn("dm_currency", F.lit(target)))
-    return _finish(mart, schemas.MART_OFFERS)
+    return finish(mart, schemas.MART_OFFERS)
 
 
-def _thirds_rows(purchases: DataFrame, articles: DataFrame, months) -> DataFrame:
-    """All dated month rows, each marked ``known`` when its article is in the catalogue."""
+def marked_rows(rows: DataFrame, articles: DataFrame) -> DataFrame:
+    """Purchase rows with their product group, marked ``known`` when the article is in the catalogue."""
     groups = article_groups(articles).withColumn("known", F.lit(True))
-    rows = dated_rows(purchases, months).join(groups, "article_id", "left")
-    return rows.withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
+    return rows.join(groups, "article_id", "left").withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
 
 
 def first_data_month(purchases: DataFrame) -> Column:
@@ -175,8 +175,8 @@ def mart_thirds(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame,
     Loyal when active in both preceding months, or in the dataset's first month, or in
     its second month with one active preceding month.
     """
-    feats = thirds_features(_thirds_rows(purchases, articles, months), null_prices="first")
-    mart = _with_profile(feats.where(F.col("known_rows") > 0), shoppers)
+    feats = thirds_features(marked_rows(dated_rows(purchases, months), articles), null_prices="first")
+    mart = with_profile(feats.where(F.col("known_rows") > 0), shoppers)
     activity = customer_months(dated_rows(purchases, extend_back(months, 2), ("t_dat", "customer_id")))
     mart = attach_prior_months(mart, activity, 2)
     if months is not None and as_date(months[0]).replace(day=1) == month_bounds(months[1])[0]:
@@ -192,7 +192,7 @@ def mart_thirds(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame,
     else:
         first_month = first_data_month(purchases)
     mart = consecutive_loyalty(mart, "prior_months", "part_date", first_month)
-    return _finish(mart, schemas.MART_THIRDS)
+    return finish(mart, schemas.MART_THIRDS)
 
 
 def _any_dated_before(purchases: DataFrame, day) -> Column:
@@ -205,16 +205,21 @@ def mart_history(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame)
 
     Loyalty needs the mart's own rows twice (the per-customer window and the earliest
     month), so the rows before loyalty are computed once and checkpointed to the shared
-    checkpoint folder (eager); the fact table is read and aggregated a single time.
+    checkpoint folder when this is called; the fact table is read and aggregated a single time.
     """
-    feats = thirds_features(_thirds_rows(purchases, articles, None), null_prices="first")
-    mart = _with_profile(feats.where(F.col("known_rows") > 0), shoppers)
+    feats = thirds_features(marked_rows(dated_rows(purchases), articles), null_prices="first")
+    return history_from_features(feats.where(F.col("known_rows") > 0), shoppers)
+
+
+def history_from_features(features: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """The history mart from the features of all its customer-months."""
+    mart = with_profile(features, shoppers)
     checkpoint_root(mart.sparkSession)
     mart = mart.checkpoint(eager=True)
     mart = attach_prior_months(mart, None, 2)
     first = mart.select(F.min("part_date")).scalar()
     mart = consecutive_loyalty(mart, "prior_months", "part_date", first)
-    return _finish(mart, schemas.MART_THIRDS)
+    return finish(mart, schemas.MART_THIRDS)
 
 
 def mart_observed(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame, months=None) -> DataFrame:
@@ -224,7 +229,7 @@ def mart_observed(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame
     young; NULL prices never win the top article. Loyal when the customer bought in
     every one of the two preceding months that hold any purchase.
     """
-    feats = thirds_features(_thirds_rows(purchases, articles, months), null_prices="skip")
+    feats = thirds_features(marked_rows(dated_rows(purchases, months), articles), null_prices="skip")
     if months is None:
         # Every customer-month with any dated row is a group of ``feats`` (customers are
         # filtered later), so the activity and the months holding data come from the
@@ -235,11 +240,11 @@ def mart_observed(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame
         history = dated_rows(purchases, extend_back(months, 2), ("t_dat", "customer_id"))
         present = months_with_data_before(data_months(history), 2)
     qualified = feats.where((F.col("known_rows") > 0) & (F.col("priced_rows") > 0))
-    mart = _with_profile(qualified, shoppers, null_age_as=YOUNG)
+    mart = with_profile(qualified, shoppers, null_age_as=YOUNG)
     if months is not None:
         mart = attach_prior_months(mart, customer_months(history), 2)
     mart = (mart.join(F.broadcast(present), "part_date", "left")
             .withColumn("customer_loyalty",
                         F.when(F.col("prior_months") == F.coalesce(F.col("months_present"), F.lit(0)), 1)
                         .otherwise(0).cast("int")))
-    return _finish(mart, schemas.MART_THIRDS)
+    return finish(mart, schemas.MART_THIRDS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 from tillwise.sources.files import clustered_for_partitions
 
 
+_CATALOG_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+
+
 class SchemaViolation(ValueError):
     """Raised when input values do not fit the declared schema of a staging table."""
 
@@ -45,25 +49,47 @@ def stage_table(df: DataFrame, schema: StructType, table: str,
     bad = violations(df, schema)
     if bad:
         raise SchemaViolation(f"values do not fit the schema of {table}: {bad}")
-    typed = conform(df, schema)
-    if partition_by:
-        typed = clustered_for_partitions(typed, partition_by)
-    writer = typed.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
-    return df.sparkSession.table(table)
+    return create_table_as(conform(df, schema), table, partition_by)
+
+
+@contextmanager
+def _partitions_from_folders(spark: SparkSession):
+    """Let tables created in a block find their partitions by listing their folder.
+
+    The catalog would otherwise hold each partition's path, which a new table name changes.
+    """
+    before = spark.conf.get(_CATALOG_PARTITIONS)
+    spark.conf.set(_CATALOG_PARTITIONS, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CATALOG_PARTITIONS, before)
 
 
 def create_table_as(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Store a query result as table ``table``, replacing it as a whole."""
+    """Store a query result as table ``table``, replacing it as a whole.
+
+    The result is written in full as a new version beside the table, which then takes its
+    name. Until then readers see the old rows, also when the job is stopped, and ``df`` may
+    read the table itself. A stopped job leaves an unused ``<table>__<version>`` behind.
+    """
+    spark = df.sparkSession
     if partition_by:
         df = clustered_for_partitions(df, partition_by)
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
-    return df.sparkSession.table(table)
+    version = f"{table}__{uuid.uuid4().hex[:12]}"
+    with _partitions_from_folders(spark):
+        writer.saveAsTable(version)
+    if spark.catalog.tableExists(table):
+        old = f"{table}__{uuid.uuid4().hex[:12]}"
+        spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+        spark.sql(f"ALTER TABLE {version} RENAME TO {table}")
+        spark.sql(f"DROP TABLE {old}")
+    else:
+        spark.sql(f"ALTER TABLE {version} RENAME TO {table}")
+    return spark.table(table)
 
 
 def declare_table(spark: SparkSession, table: str, schema: StructType,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.config import checkpoint_root
+from tillwise.config import checkpoint_root, scratch_path
 
 # Header row, doubled-quote escaping, and values kept byte for byte: no trimming of
 # leading or trailing white space on write or read.
@@ -58,8 +58,16 @@ def read_delimited(spark: SparkSession, path, schema: StructType, sep: str = ","
                                           for i, f in enumerate(schema.fields)])
 
 
-def read_csv_inferred(spark: SparkSession, path) -> DataFrame:
-    """A CSV with a header, column types inferred from the values (a full extra pass)."""
+def read_csv_inferred(spark: SparkSession, path, rows: int | None = None) -> DataFrame:
+    """A CSV with a header, column types inferred from the values (a full extra pass).
+
+    With ``rows`` it returns only that many and infers the types from them, for a look into a
+    file too large to read twice. They are copied to the shared scratch folder first.
+    """
+    if rows is not None:
+        head = scratch_path(spark, "csv-head")
+        spark.read.options(**CSV_READ_OPTIONS).csv(path).limit(rows).write.options(**CSV_OPTIONS).csv(head)
+        path = head
     return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", True).csv(path)
 
 
@@ -81,9 +89,12 @@ def read_text_lines(spark: SparkSession, folder: str, glob: str = "*.txt") -> Da
     """One row per line of every matching file: ``file_name, line_no, value``, counted from 1.
 
     Row ids rise within each part of a file that a task reads. Lines are numbered within
-    their part, then moved on by the lines of the file's earlier parts.
+    their part, then moved on by the lines of the file's earlier parts. Where files are
+    cut into parts depends on the cores at hand, so one scan's rows are checkpointed
+    (when this is called) and both steps read these.
     """
-    rows = _text_files(spark, folder, glob).withColumn("row", F.monotonically_increasing_id())
+    checkpoint_root(spark)
+    rows = _text_files(spark, folder, glob).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     in_part = Window.partitionBy("file_name", "part").orderBy("row")
     earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("file_name", "part").agg(F.count(F.lit(1)).alias("lines")).select(
