@@ -6,6 +6,7 @@ All texts, pages, vectors and personal data here are made up for the tests.
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -230,3 +231,21 @@ def test_empty_tables(spark):
                quality_rules.judge(stored(quality_rules.measured(none), "counted")),
                vector_search.search(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True), 5)):
         assert df.count() == 0
+
+
+def test_texts_with_very_many_matches_take_seconds(spark):
+    """A log of addresses, and a text full of phrases that are no insult."""
+    addresses = [f"10.{i % 250}.{i // 250 % 250}.7" for i in range(60_000)]
+    df = stored(spark.createDataFrame([("é " + " x ".join(addresses), "trash can " * 60_000)], "log string, phrases string"), "long")
+    began = time.monotonic()
+    spans, masked = df.select(personal_data.known_spans(F.col("log")).alias("s"), "log").select("s", personal_data.redact(F.col("log"), F.col("s"))).first()
+    assert len(spans) == len(addresses) and masked == "é " + " x ".join(["<ip>"] * len(addresses))
+    assert (spans[-1].start, spans[-1].end) == (len("é " + " x ".join(addresses)) - len(addresses[-1]), len("é " + " x ".join(addresses)))
+    assert toxicity.score(df, {" trash ": 1.0}, "phrases", ("trash can",)).first().toxicity == 0
+    assert time.monotonic() - began < 60
+
+
+def test_overlapping_spans_are_masked_as_their_first(spark):
+    spans = [(2, 0, 5, "a"), (4, 1, 9, "b"), (6, 0, 7, "c"), (9, 2, 10, "d"), (12, 0, 12, "e")]
+    df = spark.createDataFrame([("0123456789ABCDE", spans), ("none", []), (None, [])], f"t string, s array<{personal_data.SPAN}>")
+    assert [r[0] for r in df.select(personal_data.redact(F.col("t"), F.col("s"))).collect()] == ["01<a><d>AB<e>CDE", "none", None]

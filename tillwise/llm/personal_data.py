@@ -42,6 +42,28 @@ def let(value: Column, then) -> Column:
     return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
+def chunks(values: Column, then) -> Column:
+    """``then(chunk)`` for consecutive chunks of an array, the square root of its size each.
+
+    Growing an array copies it, and finding a place in a text starts at its beginning. In
+    chunks this stays cheap for arrays of any size.
+    """
+    size = F.ceil(F.sqrt(F.size(values))).cast("int")
+    return F.when(F.size(values) > 0, F.transform(F.sequence(F.lit(1), F.size(values), size), lambda i: then(F.slice(values, i, size))))
+
+
+def before(values: Column, combine) -> Column:
+    """For each of an array's whole numbers, what ``combine`` makes of 0 and all those before it."""
+    state = "struct<at:int,out:array<int>>"
+
+    def inside(chunk: Column) -> Column:
+        return F.aggregate(chunk, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out")).cast(state), lambda s, x: F.struct(
+            combine(s["at"], x).alias("at"), F.concat(s["out"], F.array(s["at"])).alias("out")).cast(state))
+
+    return let(chunks(values, inside), lambda parts: F.flatten(F.zip_with(
+        parts, inside(F.transform(parts, lambda c: c["at"]))["out"], lambda c, first: F.transform(c["out"], lambda x: combine(first, x)))))
+
+
 def located(text: Column, pattern: str) -> Column:
     """All matches with their places, in code points: an array of ``MATCH``.
 
@@ -51,12 +73,10 @@ def located(text: Column, pattern: str) -> Column:
 
     def place(found: Column) -> Column:
         parts = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found, lambda gap, value: F.struct(
-            F.length(gap).alias("gap"), value.alias("value")))
-        state = f"struct<at:int,out:array<{MATCH}>>"
-        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("out")).cast(state), lambda s, x: F.struct(
-            (s["at"] + x["gap"] + F.length(x["value"])).alias("at"), F.concat(s["out"], F.array(F.struct(
-                (s["at"] + x["gap"]).alias("start"), (s["at"] + x["gap"] + F.length(x["value"])).alias("end"),
-                x["value"].alias("value")))).alias("out")).cast(state), lambda s: s["out"])
+            F.length(gap).alias("gap"), F.length(value).alias("length"), value.alias("value")))
+        at = lambda p: before(F.transform(p, lambda x: x["gap"] + x["length"]), lambda s, x: s + x)
+        return let(parts, lambda p: F.zip_with(p, at(p), lambda x, first: F.struct(
+            (first + x["gap"]).alias("start"), (first + x["gap"] + x["length"]).alias("end"), x["value"].alias("value"))))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, none).otherwise(place(found)))
 
@@ -157,11 +177,17 @@ def listed(spans: str) -> Column:
 
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in angle brackets; overlapping ones by the first."""
-    state = "struct<at:int,out:string>"
-    done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")).cast(state), lambda s, x: F.when(x["start"] < s["at"], F.struct(
-        F.greatest(s["at"], x["end"]).alias("at"), s["out"].alias("out")).cast(state)).otherwise(F.struct(x["end"].alias("at"), F.concat(
-            s["out"], F.substr(text, s["at"] + 1, x["start"] - s["at"]), F.lit("<"), x["kind"], F.lit(">")).alias("out")).cast(state)))
-    return F.when(F.size(spans) > 0, let(done, lambda d: F.concat(d["out"], F.substr(text, d["at"] + 1)))).otherwise(text)
+    reach = before(F.transform(spans, lambda s: s["end"]), F.greatest)  # where the text before each span is done
+    placed = F.zip_with(spans, reach, lambda s, at: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), at.alias("at")))
+
+    def part(own: Column) -> Column:
+        first = F.get(own, F.lit(0))["at"]
+        shown = F.substr(text, first + 1, F.greatest(F.array_max(F.transform(own, lambda s: s["start"])) - first, F.lit(0)))
+        return let(F.struct(shown.alias("text"), first.alias("at")), lambda here: F.array_join(F.transform(own, lambda s: F.when(s["start"] < s["at"], "").otherwise(
+            F.concat(F.substr(here["text"], s["at"] - here["at"] + 1, s["start"] - s["at"]), F.lit("<"), s["kind"], F.lit(">")))), ""))
+
+    rest = F.substr(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1)
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(let(placed, lambda p: chunks(p, part)), ""), rest)).otherwise(text)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,10 @@ which catch inflected and compounded forms.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -123,7 +125,9 @@ def score(df: DataFrame, lexicon: dict[str, float], text: str = "text", exceptio
                     free_from.append((start, end))
                 else:
                     found[start] = max(found.get(start, 0.0), weight)
-            total = sum(w for at, w in found.items() if not any(a <= at < b for a, b in free_from))
+            free_from.sort()
+            starts, reach = [a for a, _ in free_from], [0, *accumulate((b for _, b in free_from), max)]
+            total = sum(w for at, w in found.items() if reach[bisect_right(starts, at)] <= at)
             return 1 - math.exp(-STEEPNESS * total / (0.5 + len(folded.split()) / 100)) if total else 0.0
 
         for batch in batches:
