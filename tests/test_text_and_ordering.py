@@ -124,3 +124,24 @@ def test_frequent_words_thresholds(spark):
     df = spark.createDataFrame([(v,) for v in values], "value string")
     got = {r["word"]: r["count"] for r in tc.frequent_words(df, support=0.001, k=100).collect()}
     assert got == {"w": 2000}
+
+
+def test_frequent_words_keep_their_bounds_over_a_large_vocabulary(spark):
+    # 60 common words and a tail of 400,000 that occur once each, far more than a sketch tracks.
+    common = {f"common{i}": 20_000 - 300 * i for i in range(60)}
+    tail = spark.range(400_000).select(F.concat(F.lit("rare"), F.col("id")).alias("value"))
+    often = spark.createDataFrame(list(common.items()), "w string, n int").select(F.explode(F.expr("array_repeat(w, n)")).alias("value"))
+    lines = tail.union(often).repartition(12)
+    total = 400_000 + sum(common.values())
+    tracked, error = tc.sketch_size(100, 0.01)
+    assert tracked < 100_000 and error < 0.0001
+    found = {r["word"]: r["count"] for r in tc.frequent_words(lines).collect()}
+    assert len(found) <= 100 and {w for w, n in common.items() if n > 0.01 * total} <= set(found) <= {w for w, n in common.items() if n >= 0.001 * total}
+    assert all(common[w] - error * total <= n <= common[w] for w, n in found.items())
+
+
+def test_frequent_words_of_few_or_no_lines(spark):
+    assert {tuple(r) for r in tc.frequent_words(_lines(spark, ["b a a", "A"])).collect()} == {("a", 3), ("b", 1)}
+    assert tc.frequent_words(_lines(spark, ["", None])).collect() == []
+    with pytest.raises(ValueError):
+        tc.sketch_size(100, 0.005)

@@ -10,6 +10,8 @@ first token of the next non-empty line (across files too) come from a distribute
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,16 +111,33 @@ def raw_word_counts(lines: DataFrame, column: str = "value") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
-def frequent_words(lines: DataFrame, support: float = 0.001, k: int = 100) -> DataFrame:
-    """Words holding at least ``support`` of all tokens, the ``k`` most frequent first.
+def sketch_size(k: int, share: float) -> tuple[int, float]:
+    """Items that a frequent-items sketch must track, and its error as a share of all rows.
+
+    The sketch's hash map has a power of two of slots, three quarters of them in use, and
+    errs by at most 3.5 / slots. The error is chosen so small that no more than ``k`` words
+    can look as frequent as one that holds over ``share`` of the tokens.
+    """
+    if share * (k + 1) <= 1:
+        raise ValueError(f"{k} words can't hold all that have over {share} of the tokens")
+    slots = 1 << ceil(log2(3.5 / (share - 1 / (k + 1))))
+    return slots * 3 // 4, 3.5 / slots
+
+
+def frequent_words(lines: DataFrame, support: float = 0.001, share: float = 0.01, k: int = 100) -> DataFrame:
+    """The most frequent words, at most ``k``, from one pass with bounded memory: word, count.
 
-    Per-task memory stays bounded: counts are partial-aggregated and spill like any
-    grouped aggregation, and only words above the support threshold leave the final
-    aggregation. Counts are exact, so every word above ``support * 10`` is reported.
+    Each task keeps a frequent-items sketch of its tokens and only sketches are merged, so
+    neither memory nor shuffle grows with the vocabulary. Of N tokens, every word with more
+    than ``share * N`` is reported and none with fewer than ``support * N``. Counts never
+    exceed the true ones and fall short by at most the sketch's error (see sketch_size).
     """
-    counts = word_counts(lines)
-    total = counts.select(F.sum("count")).scalar()
-    return top_terms(counts.where(F.col("count") >= total * F.lit(support)), k)
+    tracked, error = sketch_size(k, share)
+    sketched = words(lines).agg(F.count(F.lit(1)).alias("total"),
+                                F.call_function("approx_top_k", "word", F.lit(k), F.lit(tracked)).alias("top"))
+    found = sketched.select("total", F.inline("top").alias("word", "upper"))
+    certain = F.greatest(F.col("upper") - F.floor(F.col("total") * F.lit(error)), F.lit(1)).cast("long")
+    return found.select("word", certain.alias("count"), "total").where(F.col("count") >= F.col("total") * F.lit(support)).drop("total")
 
 
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -85,8 +85,8 @@ def tokens_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Words with at least 0.1% of all tokens, at most 100, most frequent first."""
-    return tc.frequent_words(_lines(spark, folder), support=0.001, k=100)
+    """Up to 100 frequent words from a sketch: all with over 1% of the tokens, none below 0.1%."""
+    return tc.frequent_words(_lines(spark, folder), support=0.001, share=0.01, k=100)
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
