@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from tests import fixtures as fx
 from tillwise import schemas
-from tillwise.plans import marts, refresh, staging
+from tillwise.plans import customer_history, marts, refresh, staging
 from tillwise.sources import catalog, files
 
 CSV_SCHEMA = StructType([StructField("id", StringType()), StructField("note", StringType()),
@@ -125,6 +125,24 @@ def test_refresh_keeps_each_month_history_and_fails_on_empty_month(spark, workdi
     assert not os.path.exists(os.path.join(workdir, "x"))
 
 
+def test_a_month_meets_its_stored_history_without_a_shuffle(spark, workdir):
+    db = catalog.ensure_database(spark, "tillwise_test_buckets", os.path.join(workdir, "wh4"))
+    mart = marts.mart_history(fx.purchases(spark), fx.shoppers(spark), fx.articles(spark))
+    for _ in range(2):  # storing it again replaces it
+        stored = customer_history.store_by_customer(mart, f"{db}.mart", 4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = customer_history.against_history(stored, "2018-12-31")
+        rows = {r["customer_id"]: tuple(r)[2:] for r in df.collect()}
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert rows["c1"] == (Decimal("0.7"), 2, Decimal("0.2"), dt.date(2018, 11, 30))
+    assert rows["c5"] == (Decimal("0.5"), 0, None, None) and set(rows) == {"c1", "c2", "c3", "c4", "c5"}
+
+
 def test_export_is_an_exact_equality_on_part_date(spark, workdir):
     p, s, a = fx.purchases(spark), fx.shoppers(spark), fx.articles(spark)
     stored = marts.mart_history(p, s, a)

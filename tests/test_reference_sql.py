@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from tillwise.plans import customer_mix, drill_down, mart_jobs, marts, profiling, reports, text_jobs
+from tillwise.plans import customer_history, customer_mix, drill_down, mart_jobs, marts, profiling, reports, text_jobs
 from tillwise.sources import tables
 from tillwise.streaming import purchase_streams
 
@@ -84,6 +84,7 @@ CASES = {
     "rule_differences": (drill_down.mart_rule_differences, drill_down.MART_RULE_DIFFERENCES_SQL),
     "bought_together": (customer_mix.product_groups_bought_together, customer_mix.PRODUCT_GROUPS_BOUGHT_TOGETHER_SQL),
     "stream_recipients": (purchase_streams.stream_offer_recipients, purchase_streams.OFFER_RECIPIENTS_SQL),
+    "against_history": (customer_history.spend_against_history, customer_history.SPEND_AGAINST_HISTORY_SQL),
     "bigrams": (text_jobs.bigram_counts_by_file, text_jobs.BIGRAM_COUNTS_BY_FILE_SQL),
     "tokens_per_file": (text_jobs.tokens_per_file, text_jobs.TOKENS_PER_FILE_SQL),
 }

@@ -66,17 +66,23 @@ def _partitions_from_folders(spark: SparkSession):
         spark.conf.set(_CATALOG_PARTITIONS, before)
 
 
-def create_table_as(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+def create_table_as(df: DataFrame, table: str, partition_by: list[str] | None = None,
+                    buckets: tuple[str, int] | None = None) -> DataFrame:
     """Store a query result as table ``table``, replacing it as a whole.
 
     The result is written in full as a new version beside the table, which then takes its
     name. Until then readers see the old rows, also when the job is stopped, and ``df`` may
     read the table itself. A stopped job leaves an unused ``<table>__<version>`` behind.
+
+    ``buckets`` names a column and into how many buckets its values are dealt. Joins and
+    aggregations on that column then read the table without a shuffle.
     """
     spark = df.sparkSession
-    if partition_by:
-        df = clustered_for_partitions(df, partition_by)
-    writer = df.write.format("parquet")
+    if buckets:
+        column, count = buckets
+        writer = df.repartition(count, column).write.format("parquet").bucketBy(count, column)  # one file per bucket and partition
+    else:
+        writer = (clustered_for_partitions(df, partition_by) if partition_by else df).write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     version = f"{table}__{uuid.uuid4().hex[:12]}"
