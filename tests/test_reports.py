@@ -131,6 +131,18 @@ def test_a_mart_from_many_deliveries_equals_one_from_all_purchases(spark, workdi
         map(repr, marts.mart_basic(bought, shoppers, articles).collect()))
 
 
+def test_late_purchases_change_the_loyalty_of_later_months(spark, workdir):
+    bought, shoppers, articles = fx.purchases(spark, rates='{"byn": 2}'), fx.shoppers(spark), fx.articles(spark)
+    late_purchases.add_converted_purchases(bought.where("id <> 2"), articles, workdir, "first", "BYN")  # c1 bought nothing in November
+    for _ in range(2):  # a rerun changes nothing
+        report = late_purchases.refresh_offers(bought.where("id = 2"), shoppers, articles, workdir, "second", "BYN").collect()
+        assert sorted((tuple(map(_plain, r)) for r in report), key=repr) == sorted([
+            (NOV, "c1", None, 0.2, None, 1, None, 2, None, 0, None, 0),
+            (DEC, "c1", 1.4, 1.4, 4, 4, 2, 3, 0, 1, 0, 1), (JAN, "c1", 0.2, 0.2, 1, 1, 2, 3, 0, 1, 0, 1)], key=repr)
+    stored = late_purchases.stored_offers_mart(spark, workdir, shoppers, "BYN")
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, marts.mart_offers(bought, shoppers, articles, "BYN").collect()))
+
+
 def test_nothing_delivered_changes_nothing(spark, workdir):
     bought, shoppers, articles = fx.purchases(spark), fx.shoppers(spark), fx.articles(spark)
     late_purchases.add_purchases(bought, articles, workdir, "first")

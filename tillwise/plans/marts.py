@@ -143,12 +143,19 @@ def mart_offers(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame,
     price = convert_price_json(F.col("price"), F.col("current_exchange_rate"), target)
     rows = kept_rows(purchases, articles, extend_back(months, lookback), price,
                      extra=("current_exchange_rate",))
-    feats = offers_features(rows.where(_in_months(months)))
-    mart = with_profile(feats, shoppers)
     # Every month's look-back lies inside the data when all months are built, and the
     # mart rows are then the activity itself.
     activity = None if months is None else customer_months(rows)
-    mart = attach_prior_months(mart, activity, lookback)
+    return offers_from_features(offers_features(rows.where(_in_months(months))), shoppers, target, level, activity)
+
+
+def offers_from_features(features: DataFrame, shoppers: DataFrame, target: str, level: int = 3,
+                         activity: DataFrame | None = None) -> DataFrame:
+    """The offers mart from the features of its customer-months.
+
+    Without an ``activity`` table these must be all months of their customers.
+    """
+    mart = attach_prior_months(with_profile(features, shoppers), activity, max(level - 1, 0))
     mart = (mart.withColumn("loyal_months_nr", (F.col("prior_months") + 1).cast("int"))
             .withColumn("customer_loyalty",
                         F.when(F.col("loyal_months_nr") >= level, 1).otherwise(0).cast("int"))
