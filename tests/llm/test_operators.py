@@ -142,24 +142,46 @@ def test_known_spans_and_values_behind_trusted_labels(spark):
     masked = {r._row: r.masked for r in found.collect()}
     assert masked[0] == "see contact: <email> here"
     assert masked[8] == "é <ip>.5.6.7.300 <phone> or <card>"
-    assert (masked[9], masked[10], masked[11], masked[12]) == ("contact: <email> now", "time: 12:30:55", None, "<email>")
+    assert (masked[9], masked[10], masked[11], masked[12]) == ("contact: <id> now", "time: 12:30:55", None, "<email>")
 
 
 def test_labelled_values_are_taken_to_their_end(spark):
     values = ["1234-5678-X9", "12345678-9abc-4def-8123-456789abcdef", "20231234567A", "DE89 3704 0044 0532 0130 00", "AB 12 34 56 C",
               "030 - 1234567", "+1 (22) 333-4444", "1234 5678-x9", "12:30:55", "k1" * 300, "a.b/c?d=1"]
     df = spark.createDataFrame([(v, f'see id: {v}, or "id={v}" and more') for v in values], "value string, text string")
-    for r in df.select("value", personal_data.labelled_values(F.col("text")).alias("found")).collect():
+    for r in df.select("value", personal_data.announced_values(F.col("text")).alias("found")).collect():
         assert [f.value for f in r.found] == [r.value] * 2
 
 
-def test_labels_are_learned_from_values_found_behind_others(spark):
-    rows = [("contact", f"jo{i}@mail.example", "email") for i in range(9)] + [("contact", f"K-{i:05}", None) for i in range(50)]
-    rows += [("member", f"K-{i:05}", None) for i in range(70)] + [("account", f"K-{i:05}", None) for i in range(60, 90)]
-    rows += [("colour", f"jo{i}@mail.example", "email") for i in range(6)] + [("colour", f"red{i}", None) for i in range(9)]
-    rows += [("order", f"2024-{i:05}", None) for i in range(50)]
-    found = personal_data.announcing_labels(spark.createDataFrame(rows, "label string, value string, kind string"))
-    assert {tuple(r) for r in found.collect()} == {("contact", "email"), ("member", "email"), ("account", "email")}
+def test_patterns_are_learned_from_values_found_behind_others(spark):
+    rows = [("contact:", f"jo{i}@mail.example", True) for i in range(9)] + [("contact:", f"K-{i:05}", False) for i in range(50)]
+    rows += [("member:", f"K-{i:05}", False) for i in range(70)] + [("my account is", f"K-{i:05}", False) for i in range(45, 75)]
+    rows += [("colour:", f"jo{i}@mail.example", True) for i in range(6)] + [("colour:", f"red{i}", False) for i in range(9)]
+    rows += [("one of the", f"jo{i}@mail.example", True) for i in range(6)] + [("one of the", f"2023-{i:05}", False) for i in range(9)]
+    rows += [("order:", f"2024-{i:05}", False) for i in range(50)]
+    found = personal_data.announcing_patterns(spark.createDataFrame(rows, "pattern string, value string, seed boolean"))
+    assert {r.pattern for r in found.collect()} == {"contact:", "member:", "my account is"}
+
+
+def test_identifiers_behind_words_that_announce_personal_data(spark):
+    texts = [f"Hello, you can reach me at jo{i}@mail.example or later" for i in range(12)]  # makes "reach me at" a pattern
+    texts += [f"reach me at X{i}-4455{i}. My passport number is X{i}-4455{i}, thanks" for i in range(6)]  # and so "passport number is"
+    texts += ["é my passport number is C01X00T47.", "My Passport Number is 99 1234 567 and the lot number is C01X00T48", "the passport number is unknown in 2024"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, text string").withColumn("own", F.col("text"))
+    masked = [r[1] for r in sorted(personal_data.find_personal_data(df).select("n", personal_data.redact(F.col("own"), F.col("spans"))).collect())]
+    assert masked[0] == "Hello, you can reach me at <email> or later"
+    assert masked[12:18] == ["reach me at <id>. My passport number is <id>, thanks"] * 6
+    assert masked[18:] == ["é my passport number is <id>.", "My Passport Number is <id> and the lot number is C01X00T48", texts[20]]
+
+
+def test_values_that_known_spans_overlap(spark):
+    rng = random.Random(4)
+    draw = lambda n: sorted((a, a + rng.randint(1, 9)) for a in rng.sample(range(400), n))
+    known, values = draw(30), draw(60)
+    df = spark.createDataFrame([([(a, 0, b, "ip") for a, b in known], [(a, "p", "x" * (b - a)) for a, b in values])],
+                               f"k array<{personal_data.SPAN}>, v array<struct<start:int,pattern:string,value:string>>")
+    got = {(r.start, r.end): r.seed for r in df.select(F.inline(personal_data.with_seeds(F.col("v"), F.col("k")))).collect()}
+    assert got == {(a, b): any(c < b and d > a for c, d in known) for a, b in values}
 
 
 def test_groups_of_near_duplicates(documents, rows):

@@ -1,17 +1,15 @@
 """Personal data in texts: known formats, and identifiers found by their context.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by format. They
-are the seeds of a bootstrap: the labels in front of them (``contact: ...``) are lexical
-patterns, labels and the values behind them form a graph, and what is found behind one
-label is a seed for the others, until no label is added. What else stands behind such a label and
-looks like an identifier is personal data too. Everything is built from Spark's own
-functions.
+are the seeds of a bootstrap: what stands in front of them, a label (``contact: ...``) or three
+words (``passport number is ...``), is a lexical pattern. Patterns and the values behind them form a
+graph, and what is found behind one pattern is a seed for the others, until no pattern is
+added. What else stands behind such a pattern and looks like an identifier is personal data
+too. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +27,15 @@ FORMATS = {
 # which may start and end with letters alone, or one word. Each group is taken to its end.
 GROUP = r"""(?=[^\s"']*[0-9])[A-Za-z0-9().+/-]++(?=[,;:!?]*+(?:[\s"']|\z))"""
 GROUPS = rf"""(?:[A-Z]{{1,4}} )?+{GROUP}(?: ++(?:[-/] ++)?+{GROUP})*+(?: [A-Z](?![^\s"'.,;:!?]))?+"""
-LABELLED = rf"""(?<![\p{{L}}\p{{N}}_-])[\p{{L}}\p{{N}}_-]{{2,40}}+ ?[:=] ?["']?(?:{GROUPS}|[^\s"']++)"""
-LABEL_END = r"""^([\p{L}\p{N}_-]+) ?[:=] ?["']?"""
-SEEDS_LEAST = 5  # different seeds that a label needs
-CONFIDENCE = 0.6  # least share of seeds among a label's values, unknown identifiers left out
+LABEL = r"""[\p{L}\p{N}_-]{2,40}+ ?[:=] ?["']?"""
+# Three words, and a value with a digit or an at sign that is no label itself.
+WORDS = r"(?:\p{L}[\p{L}'’]{0,39}+ ){3}"
+TELLING = r"""(?=[^\s"']*[0-9@])[^\s"':=]++(?![:=])"""
+ANNOUNCED = rf"""(?<![\p{{L}}\p{{N}}_'’-])(?:{LABEL}(?:{GROUPS}|[^\s"']++)|{WORDS}(?:{GROUPS}|{TELLING}))"""
+PATTERN = rf"""^(?:{LABEL}|{WORDS})"""
+SEEDS_LEAST = 5  # different seeds that a pattern needs
+CONFIDENCE = 0.6  # least share of seeds among a pattern's values; labels leave out unknown identifiers
+IDENTIFIER = "id"  # kind of what is found by its pattern
 SPAN = "struct<start:int,order:int,end:int,kind:string>"
 MATCH = "struct<start:int,end:int,value:string>"
 
@@ -106,13 +109,31 @@ def known_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*(F.when(F.contains(text, F.lit(signs.get(kind, ""))), spans_of(kind, text)).otherwise(none) for kind in FORMATS)))
 
 
-def labelled_values(text: Column) -> Column:
-    """Labels and the places and texts of the values behind them."""
-    label = lambda m: F.regexp_extract(m["value"], LABEL_END, 0)
-    values = F.transform(located(text, LABELLED), lambda m: F.struct(
-        (m["start"] + F.length(label(m))).alias("start"), F.lower(F.regexp_extract(m["value"], LABEL_END, 1)).alias("label"),
-        F.regexp_replace(F.substr(m["value"], F.length(label(m)) + 1), "[.,;:!?)]+$", "").alias("value")))
-    return F.when(text.rlike("[:=]"), values)
+def announced_values(text: Column) -> Column:
+    """Patterns and the places and texts of the values behind them."""
+    def parts(m: Column) -> Column:
+        return let(F.regexp_extract(m["value"], PATTERN, 0), lambda front: F.struct(
+            (m["start"] + F.length(front)).alias("start"), F.lower(F.regexp_replace(front, r"""[\s"']+$""", "")).alias("pattern"),
+            F.regexp_replace(F.substr(m["value"], F.length(front) + 1), "[.,;:!?)]+$", "").alias("value")))
+
+    return F.when(text.rlike("[0-9@:=]"), F.transform(located(text, ANNOUNCED), parts))
+
+
+def with_seeds(values: Column, known: Column) -> Column:
+    """``values`` with their ends, and whether a known span overlaps each (``seed``).
+
+    Both are put in one order, in which a value comes after the spans that start before its
+    end. It overlaps one if the furthest end among these lies behind its start.
+    """
+    none = F.lit(None).cast("struct<start:int,pattern:string,value:string>")
+    end = lambda v: v["start"] + F.length(v["value"])
+    event = lambda at, order, reach, v: F.struct(at.alias("at"), F.lit(order).alias("order"), reach.alias("reach"), v.alias("v"))
+    events = F.sort_array(F.concat(F.transform(values, lambda v: event(end(v), 0, F.lit(0), v)),
+                                   F.transform(known, lambda k: event(k["start"], 1, k["end"], none))))
+    marked = let(events, lambda all: F.zip_with(all, before(F.transform(all, lambda e: e["reach"]), F.greatest), lambda e, reach: F.struct(
+        e["v"]["start"].alias("start"), e["at"].alias("end"), e["v"]["pattern"].alias("pattern"), e["v"]["value"].alias("value"),
+        (reach > e["v"]["start"]).alias("seed"))))
+    return F.filter(marked, lambda v: v["value"] != "")
 
 
 def identifier(value: str) -> Column:
@@ -120,52 +141,45 @@ def identifier(value: str) -> Column:
     return F.col(value).rlike("[0-9]") & (F.length(value) >= 6)
 
 
-def announcing_labels(values: DataFrame) -> DataFrame:
-    """``label`` and ``kind`` of the labels that announce personal data.
+def announcing_patterns(values: DataFrame) -> DataFrame:
+    """The patterns that announce personal data, in column ``pattern``.
 
-    ``values`` has a row for each labelled value: ``label``, ``value``, and the ``kind`` of
-    the format it has (null if none). Values with a kind are seeds. A label with enough of
-    them gives its kind to the identifiers behind it, which makes them seeds for all labels
-    in the next round. Identifiers without a kind say nothing about a label, other values
-    speak against it. Labels are only ever added, so the rounds end.
+    ``values`` has a row for each announced value: ``pattern``, ``value``, and ``seed``, whether
+    it has a known format. A pattern with enough seeds makes seeds for all patterns of the
+    identifiers behind it, in the next round. Values that are no seeds speak against a
+    pattern. Behind a label this leaves out identifiers, as they may be what it announces;
+    common words meet so many numbers by chance that they get no such credit. Patterns are
+    only ever added, so the rounds end.
     """
-    edges = stored(values.groupBy("label", "value").agg(F.max("kind").alias("kind")), "labels")
+    edges = stored(values.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "patterns")
     trusted = 0
     while True:
-        against = F.count_if(F.col("kind").isNull() & ~identifier("value"))
-        labels = stored(edges.groupBy("label").agg(F.count("kind").alias("seeds"), against.alias("against"), F.mode("kind", True).alias("kind")).filter(
-            (F.col("seeds") >= SEEDS_LEAST) & (F.col("seeds") >= CONFIDENCE * (F.col("seeds") + F.col("against")))).select("label", "kind"), "announcing")
-        before, trusted = trusted, labels.count()
+        against = F.count_if(~F.col("seed") & ~(identifier("value") & F.col("pattern").rlike("[:=]$")))
+        patterns = stored(edges.groupBy("pattern").agg(F.count_if("seed").alias("seeds"), against.alias("against")).filter(
+            (F.col("seeds") >= SEEDS_LEAST) & (F.col("seeds") >= CONFIDENCE * (F.col("seeds") + F.col("against")))).select("pattern"), "announcing")
+        before, trusted = trusted, patterns.count()
         if trusted == before:
-            return labels
-        found = edges.filter(F.col("kind").isNull() & identifier("value")).join(labels.withColumnRenamed("kind", "found"), "label").groupBy(
-            "value").agg(F.mode("found", True).alias("found"))
-        edges = stored(edges.join(found, "value", "left").select("label", "value", F.coalesce("kind", "found").alias("kind")), "labels")
+            return patterns
+        found = edges.filter(~F.col("seed") & identifier("value")).join(patterns, "pattern").select("value", F.lit(True).alias("found")).distinct()
+        edges = stored(edges.join(found, "value", "left").select("pattern", "value", (F.col("seed") | F.coalesce("found", F.lit(False))).alias("seed")), "patterns")
 
 
 def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     """``df`` without ``text``, with its known spans (``known``) and all spans (``spans``).
 
     Both are arrays of ``SPAN``, sorted by start; places count code points and ends are
-    exclusive. Null and empty texts have none. Spans found by context have the kind that
-    is most frequent behind their label and don't overlap known ones. ``df`` may hold
-    repeated rows; columns named ``known`` and ``spans`` are replaced.
+    exclusive. Null and empty texts have none. Spans found by a pattern have the kind
+    ``IDENTIFIER`` and don't overlap known ones. ``df`` may hold repeated rows; columns named ``known`` and ``spans`` are replaced.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     others = [F.col(f"`{c}`") for c in df.columns if c not in (text, "known", "spans")]
     row, behind, new = unused(df, "row", "values", "new")
-    found = stored(df.select(*others, known_spans(value).alias("known"), labelled_values(value).alias(behind),
+    found = stored(df.select(*others, known_spans(value).alias("known"), announced_values(value).alias(behind),
                              F.monotonically_increasing_id().alias(row)), "personal-data")
-    end = F.col("v.start") + F.length("v.value")
-    values = found.filter(F.size(behind) > 0).select(F.col(row).alias("row"), "known", F.explode(behind).alias("v")).select(
-        "row", F.col("v.start").alias("start"), end.alias("end"), F.col("v.label").alias("label"), F.col("v.value").alias("value"),
-        F.get(F.filter("known", lambda k: (k["start"] < end) & (k["end"] > F.col("v.start"))), F.lit(0))["kind"].alias("kind"))
-    values = stored(values.filter(F.length("value") > 0), "labelled-values")
-    labels = stored(announcing_labels(values), "trusted-labels").withColumnRenamed("kind", "label_kind")
-    order = reduce(lambda rest, at: F.when(F.col("label_kind") == at[1], at[0]).otherwise(rest), enumerate(FORMATS), F.lit(len(FORMATS)))
-    added = values.filter(F.col("kind").isNull() & identifier("value")).join(labels, "label").groupBy(
-        F.col("row").alias(row)).agg(F.collect_set(F.struct(
-            "start", order.alias("order"), "end", F.col("label_kind").alias("kind")).cast(SPAN)).alias(new))
+    values = stored(found.filter(F.size(behind) > 0).select(F.col(row).alias("row"), F.inline(with_seeds(F.col(behind), F.col("known")))), "announced-values")
+    span = F.struct("start", F.lit(len(FORMATS)).alias("order"), "end", F.lit(IDENTIFIER).alias("kind")).cast(SPAN)
+    added = values.filter(~F.col("seed") & identifier("value")).join(announcing_patterns(values), "pattern").groupBy(
+        F.col("row").alias(row)).agg(F.collect_set(span).alias(new))
     spans = F.when(F.col(new).isNull(), F.col("known")).otherwise(F.sort_array(F.concat("known", new)))
     return found.join(added, row, "left").select(*others, "known", spans.alias("spans"))
 
