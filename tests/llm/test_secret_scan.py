@@ -61,3 +61,20 @@ def test_texts_without_candidates(spark):
     df = spark.createDataFrame([(1, None), (2, "plain words"), (2, "plain words")], "doc_id long, text string")
     assert sorted((r.doc_id, r.known, r.spans) for r in secret_scan.find_secrets(df).collect()) == [(1, [], []), (2, [], []), (2, [], [])]
     assert secret_scan.find_secrets(df.limit(0)).collect() == []
+
+
+def test_learns_from_every_candidate(spark, monkeypatch):
+    texts = [(i, f"{prose(5)} {rng.choice(WORDS)}_{i:06d}.txt {prose(5)}") for i in range(4500)]
+    learned = []
+    monkeypatch.setattr(secret_scan, "train", lambda *given, **_: learned.append(given[0]))
+    secret_scan.find_secrets(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert learned[0].where("not known").count() == 4500
+
+
+def test_learners_agree_on_one_network(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "SHARE", 400)
+    shown = lambda value: secret_scan.windows(text := f"{prose(12)} {value} {prose(9)}", at := text.index(value), at + len(value))[:secret_scan.WIDTH]
+    rows = [(True, shown(drawn("0123456789abcdef", 40))) for _ in range(300)] + [(False, shown(ordinary())) for _ in range(900)]
+    net = secret_scan.train(spark.createDataFrame(rows, "known boolean, window string"))
+    share = lambda values: net.secrets(secret_scan.codes("".join(map(shown, values)))).mean()
+    assert share([drawn(KEYS, 36) for _ in range(200)]) >= 0.9 and share([ordinary() for _ in range(200)]) <= 0.01
