@@ -189,3 +189,11 @@ def test_a_frequent_article_is_split_when_the_catalogue_is_not_broadcast(spark,
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_history_and_observed_share_one_aggregation(inputs, monkeypatch):
+    separate = [sorted(map(repr, build(*inputs).collect())) for build in (marts.mart_history, marts.mart_observed)]
+    passes, build = [], marts.thirds_features
+    monkeypatch.setattr(marts, "thirds_features", lambda *given, **how: passes.append(how) or build(*given, **how))
+    assert [sorted(map(repr, mart.collect())) for mart in marts.history_and_observed(*inputs)] == separate
+    assert len(passes) == 1

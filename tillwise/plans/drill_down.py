@@ -26,10 +26,14 @@ def enriched_purchases(spark: SparkSession, folder: str) -> DataFrame:
 def mart_differences(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row for each column in which two marts differ, or 'missing' where ``right`` has no row.
 
-    Both marts have the same columns, and ``left`` a row for every row of ``right``.
+    Both marts have the same columns, and ``left`` a row for every row of ``right``. They meet
+    by customer, as the loyalty of a mart has already brought each customer's months together.
     """
     values = [c for c in left.columns if c not in KEYS]
-    both = left.select(*KEYS, F.struct(*values).alias("l")).join(right.select(*KEYS, F.struct(*values).alias("r")), KEYS, "left")
+    months = lambda mart, name: mart.groupBy("customer_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("part_date", F.struct(*values)))).alias(name))
+    both = months(left, "ls").join(months(right, "rs"), "customer_id", "left").select(
+        "customer_id", "rs", F.explode("ls").alias("part_date", "l")).withColumn("r", F.try_element_at("rs", F.col("part_date")))
     differing = F.array_compact(F.array(*[F.when(~F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")), F.lit(c)) for c in values]))
     return both.select(*KEYS, F.explode(F.when(F.col("r").isNull(), F.array(F.lit("missing"))).otherwise(differing)).alias("difference"))
 
@@ -37,7 +41,7 @@ def mart_differences(left: DataFrame, right: DataFrame) -> DataFrame:
 def mart_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Where the history mart and the observed mart disagree, over all months, and in what."""
     inputs = tables.purchases(spark, folder), tables.shoppers(spark, folder), tables.articles(spark, folder)
-    return mart_differences(marts.mart_history(*inputs), marts.mart_observed(*inputs))
+    return mart_differences(*marts.history_and_observed(*inputs))
 
 
 # ---------------------------------------------------------------- reference SQL
