@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from tillwise import cli
+from tillwise.operators import mart_state
 from tillwise.plans import customer_mix, drill_down, full_load, late_purchases, marts, profiling, refresh, reports, text_jobs
 from tillwise.sources import catalog
 
@@ -174,3 +175,15 @@ def test_full_load_counts_every_relation_and_stores_the_history_mart(spark, work
     want = marts.mart_history(*inputs)
     assert sorted(map(repr, spark.table(f"{db}.dm_transactions_by_month").select(*want.columns).collect())) == sorted(map(repr, want.collect()))
     assert {t.name for t in spark.catalog.listTables(db)} == {"stg_transactions", "stg_customers", "stg_articles", "dm_transactions_by_month"}
+
+
+@pytest.mark.parametrize("price", ["decimal(38,16)", "double"])
+def test_values_before_and_after_a_delivery_come_from_the_same_states(spark, workdir, price):
+    rows = marts.kept_rows(fx.purchases(spark), fx.articles(spark)).withColumn("price", F.col("price").cast(price))
+    for part in range(3):
+        mart_state.store_delivery(mart_state.states(rows.where(F.abs(F.hash("t_dat", "article_id")) % 3 == part), price), workdir, str(part))
+    stored = mart_state.read_store(spark, workdir, price)
+    before, after = mart_state.before_and_after(stored, "1", price)
+    listed = lambda df: sorted(map(repr, df.collect()))
+    assert listed(before) == listed(mart_state.features(stored.where("delivery <> '1'"), price)) != listed(after)
+    assert listed(after) == listed(mart_state.features(stored, price))

@@ -46,8 +46,23 @@ def features(stored: DataFrame, price: str = EXACT) -> DataFrame:
     A customer-month has at most one state per group and delivery, so its states are
     brought together first and both aggregations then run where they are.
     """
-    groups = stored.repartition(*KEYS).groupBy(*KEYS, GROUP).agg(
-        _total(F.col("amount"), price).alias("amount"), F.sum("rows").alias("rows"), F.min("top").alias("top"))
+    return _merged(stored.repartition(*KEYS), F.lit(True), price)
+
+
+def before_and_after(stored: DataFrame, delivery: str, price: str = EXACT) -> tuple[DataFrame, DataFrame]:
+    """``features`` of a store's rows without one delivery, and with it.
+
+    For rows that a join has brought together by customer or customer-month. Both results
+    choose the delivery's states only while they merge, so Spark moves the rows once for both.
+    """
+    return tuple(_merged(stored, F.col(DELIVERY) != left_out, price) for left_out in (delivery, ""))
+
+
+def _merged(stored: DataFrame, counted: Column, price: str) -> DataFrame:
+    """The mart's columns for each customer-month that has ``counted`` states."""
+    of = lambda name: F.when(counted, F.col(name))
+    groups = stored.groupBy(*KEYS, GROUP).agg(
+        _total(of("amount"), price).alias("amount"), F.sum(of("rows")).alias("rows"), F.min(of("top")).alias("top")).where("rows IS NOT NULL")
     favourite = F.when(F.col(GROUP).isNotNull(), F.struct(-F.col("rows"), F.col(GROUP)))
     return groups.groupBy(*KEYS).agg(
         _total(F.col("amount"), price).alias("transaction_amount"), F.min("top")["article_id"].alias("most_exp_article_id"),

@@ -72,8 +72,8 @@ def refresh_offers(delivered: DataFrame, shoppers: DataFrame, articles: DataFram
     states = mart_state.read_store(delivered.sparkSession, store, CONVERTED)
     late = F.col(mart_state.DELIVERY) == delivery
     states = states.join(states.where(late).select("customer_id"), "customer_id", "left_semi")
-    mart = lambda some: offers_from_features(mart_state.features(some, CONVERTED), shoppers, target, level)
-    report = _old_and_new(mart(states.where(~late)), mart(states), OFFER_VALUES)
+    old, new = (offers_from_features(some, shoppers, target, level) for some in mart_state.before_and_after(states, delivery, CONVERTED))
+    report = _old_and_new(old, new, OFFER_VALUES)
     same = [F.col("old_" + c).eqNullSafe(F.col("new_" + c)) for c in ("number_of_articles", "loyal_months_nr")]
     return report.where(~(same[0] & same[1]))
 
