@@ -56,7 +56,7 @@ def merge_late_purchases(delivered: DataFrame, shoppers: DataFrame, articles: Da
     late = F.col(mart_state.DELIVERY) == delivery
     touched = states.where(late).select(*KEYS).join(shoppers.select("customer_id"), "customer_id", "left_semi")
     states = states.join(touched, KEYS, "left_semi")
-    return _old_and_new(mart_state.features(states.where(~late)), mart_state.features(states), VALUES)
+    return _old_and_new(*mart_state.before_and_after(states, delivery), VALUES)
 
 
 def refresh_offers(delivered: DataFrame, shoppers: DataFrame, articles: DataFrame, store: str, delivery: str,
