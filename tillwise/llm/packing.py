@@ -16,22 +16,22 @@ a length splits two runs at most, so the plan has at most some
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from tillwise.llm.common import IdTable, flat, read_table, slices, stored, unused
-from tillwise.llm.word_tokens import WordEncoder
+from tillwise.llm.common import read_table, slices, stored, unused
+from tillwise.llm.word_tokens import word_encoder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-COMBINING = re.compile("[\u0300-\u036f]")
+SLICE_BYTES = 16_000_000  # texts whose distinct words are encoded together
 
 
 def cut_documents(df: DataFrame, tokenizer: str, text: str = "text", capacity: int = SEQUENCE_TOKENS,
@@ -39,7 +39,7 @@ def cut_documents(df: DataFrame, tokenizer: str, text: str = "text", capacity: i
     """Tokenize whole texts and cut those longer than ``capacity`` into pieces.
 
     ``tokenizer`` is the content of a tokenizers JSON file whose tokens never cross white
-    space and ignore the case of A-Z; each distinct word is then encoded once per task. Every document ends with
+    space; each distinct word of a slice of texts is then encoded once. Every document ends with
     ``end_id``; a null or empty text has that id only. ``text`` is replaced by ``piece``
     (from 0), ``start`` (ids of the document before it), ``length`` and ``ids`` (binary,
     little-endian unsigned 32-bit). Columns with these names are replaced, others stay.
@@ -49,33 +49,27 @@ def cut_documents(df: DataFrame, tokenizer: str, text: str = "text", capacity: i
     kept = [f for f in df.schema.fields if f.name != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
-        table = IdTable(lambda new: flat(encoder.encode(new)))
+        encoder = word_encoder(tokenizer)
         for batch in batches:
-            for part in slices(batch, text):
-                words, ends = [], [0]
-                for value in part.column(text).to_pylist():
-                    value = value or ""
-                    # The tokenizer folds case after composing letters with combining marks.
-                    data = value.encode()
-                    words += (data if COMBINING.search(value) else data.lower()).split()
-                    ends.append(len(words))
-                ids, lengths = table.join(words)
-                bounds = np.concatenate([[0], np.cumsum(lengths)])[ends]
-                rows, pieces, starts, sizes, chunks = [], [], [], [], []
-                for row in range(part.num_rows):
-                    own = np.append(ids[bounds[row]:bounds[row + 1]], end_id).astype("<u4")
-                    for piece, start in enumerate(range(0, len(own), capacity)):
-                        chunk = own[start:start + capacity]
-                        rows.append(row)
-                        pieces.append(piece)
-                        starts.append(start)
-                        sizes.append(len(chunk))
-                        chunks.append(chunk.tobytes())
+            for part in slices(batch, text, SLICE_BYTES):
+                words = pc.ascii_split_whitespace(pc.fill_null(part.column(text), ""))
+                distinct = words.flatten().dictionary_encode()
+                coded = encoder.encode(distinct.dictionary.to_pylist()).take(distinct.indices)
+                ends = coded.offsets.to_numpy()[words.offsets.to_numpy()[1:]]
+                ids = np.insert(coded.flatten().to_numpy(), ends, end_id).astype("<u4")
+                sizes = np.diff(ends, prepend=0) + 1
+                many = -(-sizes // capacity)
+                rows = np.repeat(np.arange(len(sizes)), many)
+                pieces = np.arange(len(rows)) - np.repeat(np.cumsum(many) - many, many)
+                starts = pieces * capacity
+                lengths = np.minimum(sizes[rows] - starts, capacity)
+                # The pieces follow each other in ``ids`` without a gap.
+                places = np.append(0, np.cumsum(lengths) * ids.itemsize).astype(np.int32)
+                chunks = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(places), pa.py_buffer(ids)])
                 others = [part.column(f.name).take(pa.array(rows)) for f in kept]
                 yield pa.RecordBatch.from_arrays(
-                    [*others, pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                     pa.array(sizes, pa.int64()), pa.array(chunks, pa.binary())], [*(f.name for f in kept), *added])
+                    [*others, pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), chunks],
+                    [*(f.name for f in kept), *added])
 
     return df.mapInArrow(run, StructType([
         *kept, StructField("piece", IntegerType()), StructField("start", LongType()),

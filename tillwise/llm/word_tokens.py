@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
-# Lower-case Latin words with closing punctuation: two parts that are merged one by one.
-LATIN = re.compile("([a-zà-öø-ɏ]+)([.,:;!?]*)")
-WORD_END = b"\xff"  # a byte that UTF-8 never has
+# Latin letters, digits and ASCII punctuation, in lower case, as the tokenizer splits them.
+PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ɏ]+|[0-9]|[!-/:-@\\[-`{-~]+")
+PLAIN = re.compile("[!-@\\[-~ß-öø-ɏ]*")
+WORD_END = b" "  # no word holds one
+SAMPLE = ("it's", "we'll've,", "'tis", "l'été's", "\"'s", "(736)", "10.2.33.4", "x$$$", "a,%%%", "me@mail-1.org", "straße.", "[a]_{b}\\c^`~|")
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -25,9 +29,10 @@ def byte_level_alphabet() -> dict[str, int]:
 class WordEncoder:
     """Encodes words as the tokenizers library does.
 
-    Latin words, which are nearly all, are merged by tiktoken from the same vocabulary,
-    several times faster. Other words go through the library, and so do all if a sample of
-    the vocabulary shows that the two disagree for this file.
+    Words of Latin letters, digits and ASCII punctuation, which are nearly all, are merged by
+    tiktoken from the same vocabulary, many words in a call and several times faster. Other
+    words go through the library, and so do all if a sample of words and of the vocabulary
+    shows that the two disagree for this file.
     """
 
     def __init__(self, tokenizer: str):
@@ -36,16 +41,18 @@ class WordEncoder:
         self.model = Tokenizer.from_str(tokenizer)
         self.model.encode_special_tokens = True
         self.merge, self.ids = self.merger(json.loads(tokenizer)["model"])
-        sample = [t.removesuffix("</w>") for t in list(self.model.get_vocab())[::40]]
-        if self.merge and any(self.short(w) not in (None, self.long(w)) for w in sample):
-            self.merge = None
+        if self.merge:
+            words = [*SAMPLE, *(t.removesuffix("</w>") for t in list(self.model.get_vocab())[::40])]
+            words = [w for w in words if PLAIN.fullmatch(w.lower())]
+            if self.short([w.lower() for w in words]).to_pylist() != self.long(words).to_pylist():
+                self.merge = None
 
     @staticmethod
     def merger(model: dict):
         import tiktoken
 
         if model.get("type") != "BPE" or model.get("end_of_word_suffix") != "</w>":
-            return None, []
+            return None, None
         alphabet = byte_level_alphabet()
 
         def data(token: str) -> bytes:
@@ -56,22 +63,33 @@ class WordEncoder:
         ranks = {bytes([b]): b for b in range(256)}
         for token in [*(c + "</w>" for c in alphabet), *("".join(pair) for pair in model["merges"])]:
             ranks.setdefault(data(token), len(ranks))
-        ids = [-1] * len(ranks)
+        ids = np.full(len(ranks), -1, np.int32)
         for token, number in model["vocab"].items():
             if all(c in alphabet for c in token) and (rank := ranks.get(data(token))) is not None:
                 ids[rank] = number
-        encoding = tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})
-        return encoding._core_bpe.encode_single_piece, ids
+        return tiktoken.Encoding("words", pat_str="\n|[^\n ]+ ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary, ids
 
-    def short(self, word: str) -> list[int] | None:
-        match = LATIN.fullmatch(word.lower())
-        return match and [self.ids[rank] for part in match.groups() if part for rank in self.merge(part.encode() + WORD_END)]
+    def short(self, words: list[str]) -> pa.ListArray:
+        """Ids of plain words in lower case, all merged in one call: a line for each word."""
+        ranks = np.array(self.merge(PIECE.sub(r"\g<0> ", "".join(w + "\n" for w in words))), np.int64)
+        line = ranks == ord("\n")
+        ends = np.flatnonzero(line) - np.arange(len(words))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(self.ids[ranks[~line]]))
 
-    def long(self, word: str) -> list[int]:
-        return self.model.encode(word, add_special_tokens=False).ids
+    def long(self, words: list[str]) -> pa.ListArray:
+        return pa.array([self.model.encode(w, add_special_tokens=False).ids for w in words], pa.list_(pa.int32()))
 
-    def encode(self, words: list[bytes]) -> list[list[int]]:
-        texts = [w.decode() for w in words]
+    def encode(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word. Words hold no ASCII white space."""
         if not self.merge:
-            return [self.long(t) for t in texts]
-        return [self.short(t) or self.long(t) for t in texts]
+            return self.long(words)
+        lower = [w.lower() for w in words]
+        plain = np.fromiter((PLAIN.fullmatch(w) is not None for w in lower), bool, len(words))
+        coded = pa.concat_arrays([self.short([lower[k] for k in np.flatnonzero(plain)]), self.long([words[k] for k in np.flatnonzero(~plain)])])
+        return coded.take(pa.array(np.argsort(np.argsort(~plain, kind="stable"))))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of a tokenizer file, built once for all tasks that a Python worker runs."""
+    return WordEncoder(tokenizer)
