@@ -177,6 +177,27 @@ def test_full_load_counts_every_relation_and_stores_the_history_mart(spark, work
     assert {t.name for t in spark.catalog.listTables(db)} == {"stg_transactions", "stg_customers", "stg_articles", "dm_transactions_by_month"}
 
 
+def test_full_load_shuffles_only_shoppers_to_join_its_intermediate_results(spark, workdir, monkeypatch):
+    plans, create = {}, catalog.create_table_as
+
+    def watched(df, table, *args, **named):
+        plans[table.split(".")[1]] = df._jdf.queryExecution().executedPlan().toString()
+        return create(df, table, *args, **named)
+
+    monkeypatch.setattr(catalog, "create_table_as", watched)
+    db = catalog.ensure_database(spark, f"load_{uuid.uuid4().hex[:8]}", f"{workdir}/db")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        full_load.run_full_load(fx.purchases(spark), fx.shoppers(spark), fx.articles(spark), db)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    mart = plans["dm_transactions_by_month"]
+    # The plan lists its subquery, too: each holds three joins and one table of shoppers.
+    assert mart.count("SortMergeJoin") == 3 * mart.count(".stg_customers[") > 0
+    assert mart.count("Exchange hashpartitioning") == mart.count(".stg_customers[")
+
+
 @pytest.mark.parametrize("price", ["decimal(38,16)", "double"])
 def test_values_before_and_after_a_delivery_come_from_the_same_states(spark, workdir, price):
     rows = marts.kept_rows(fx.purchases(spark), fx.articles(spark)).withColumn("price", F.col("price").cast(price))

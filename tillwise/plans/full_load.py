@@ -6,6 +6,7 @@ them are columns of one aggregation, which reads the staged purchases once.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import ExitStack
 from functools import reduce
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schemas
-from tillwise.config import checkpoint_root, scratch_path
+from tillwise.config import scratch_path
 from tillwise.functions.dates import month_end
 from tillwise.operators.month_features import thirds_features
 from tillwise.plans.marts import history_from_features, marked_rows
@@ -34,20 +35,24 @@ def run_full_load(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame
     are not in the mart. The mart replaces the stored one only once it is complete.
     """
     spark = purchases.sparkSession
-    checkpoint_root(spark)
     staged = {name: catalog.stage_table(df, schema, f"{database}.{name}") for name, df, schema in (
         ("stg_transactions", purchases, schemas.PURCHASES), ("stg_customers", shoppers, schemas.SHOPPERS), ("stg_articles", articles, schemas.ARTICLES))}
     with ExitStack() as views:
         named = lambda df, name: views.enter_context(catalog.staged_view(df, name))
         dated = named(staged["stg_transactions"].withColumn("part_date", month_end(F.col("t_dat"))), "v_transactions_part_date_full")
         rows = marked_rows(dated.select(*KEYS, "t_dat", "article_id", "price"), staged["stg_articles"])
-        features = thirds_features(rows, null_prices="first").checkpoint()
+        # In buckets by customer, the features meet each other, the shoppers and their own earlier months without a shuffle.
+        table = f"{database}.features__{uuid.uuid4().hex[:12]}"
+        views.callback(spark.sql, f"DROP TABLE IF EXISTS {table}")
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        features = catalog.create_table_as(thirds_features(rows, null_prices="first"), table, buckets=("customer_id", buckets))
         for name, columns in FEATURES.items():
             held = features.where(F.col("known_rows") > 0) if name.startswith("mv_aggregated") else features
             named(held.select(*KEYS, *columns), name)
         joined = reduce(lambda left, right: left.join(right, list(KEYS)), map(spark.table, FEATURES))
-        mart = history_from_features(joined, staged["stg_customers"])
-        staged["dm_transactions_by_month"] = catalog.create_table_as(mart, f"{database}.dm_transactions_by_month", ["part_date"])
+        mart = history_from_features(joined, staged["stg_customers"], stored=True)
+        with catalog.joins_within_buckets(spark):
+            staged["dm_transactions_by_month"] = catalog.create_table_as(mart, f"{database}.dm_transactions_by_month", ["part_date"])
         relations = staged | {name: spark.table(name) for name in ("v_transactions_part_date_full", *FEATURES)}
         counts = [(name, df.count()) for name, df in relations.items()]
     return spark.createDataFrame(counts, "relation string, rows bigint")
