@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests import fixtures as fx
+from tillwise.config import changed_settings, small_join_tasks
 from tillwise.plans import marts
 
 DEC = marts.month_range("2018-12-31")
@@ -191,6 +192,44 @@ def test_a_frequent_article_is_split_when_the_catalogue_is_not_broadcast(spark,
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_a_join_hashes_its_small_side_and_splits_a_partition_of_three_times_the_usual_size(spark, workdir):
+    from pyspark.sql import functions as F
+    spark.range(0, 200_000, numPartitions=8).select(
+        F.when(F.col("id") % 5 == 0, 7).when(F.col("id") % 1000 != 1, F.col("id") % 499).alias("article_id"), F.rand(1).alias("price")).write.parquet(f"{workdir}/p")
+    articles = spark.range(2 * 498).select((F.col("id") % 498).alias("article_id"), F.lit("Shoes").alias("product_group_name"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k"}
+    before = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor")
+    with changed_settings(spark, settings), small_join_tasks(spark):
+        joined = marts.marked_rows(spark.read.parquet(f"{workdir}/p"), articles)
+        rows = joined.collect()
+    assert len(rows) == 200_000 and {r["article_id"] for r in rows if not r["known"]} == {498, None}
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin(skew=true)" in plan.partition("== Initial Plan ==")[0]
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == before
+
+
+def _joins_at_checkpoints(spark, monkeypatch, build):
+    """How shuffled joins run in what ``build`` checkpoints, where no table is small enough for a broadcast."""
+    plans, kind = [], type(spark.range(1))
+    checkpoint = kind.checkpoint
+
+    def watched(df, eager=True):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0])
+        return checkpoint(df, eager)
+
+    monkeypatch.setattr(kind, "checkpoint", watched)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        build()
+    return [(plan.count("ShuffledHashJoin"), plan.count("SortMergeJoin")) for plan in plans]
+
+
+def test_history_does_not_sort_purchases_to_find_their_articles(spark, inputs, monkeypatch):
+    joins = _joins_at_checkpoints(spark, monkeypatch, lambda: marts.mart_history(*inputs))
+    assert len(joins) == 1 and joins[0][0] > 0 == joins[0][1]
+
+
 def test_history_and_observed_share_one_aggregation(inputs, monkeypatch):
     separate = [sorted(map(repr, build(*inputs).collect())) for build in (marts.mart_history, marts.mart_observed)]
     passes, build = [], marts.thirds_features

History mart: join purchases to their articles without sorting them

Symptom: loyal_customer_counts_by_month spilled to disk on 43 million purchases when the catalogue was too large to broadcast.
Evidence: all of the spill was in the stage that joins purchases to articles and then aggregates them. A task sorted its purchases for the join and again for the aggregation, and tasks with frequent articles read 89 MB, the median task 19 MB.
Fix: while the history mart is computed, shuffled joins hash their small side, if its partitions are no larger than partitions should be, and partitions of more than twice the usual size are split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 816 -> 773 s, shuffle 4.08 -> 4.08 GB, spill 1.40 -> 1.40 GB, read 1.18 -> 1.18 GB, longest task 47 -> 34 s, peak JVM execution memory of a task 159 -> 134 MB; at 6 GB of input CPU 4801 -> 4427 s, shuffle 54.36 -> 54.35 GB, spill 4.05 -> 1.78 GB, read 7.06 -> 7.06 GB, longest task 70 -> 38 s, peak JVM execution memory of a task 739 -> 302 MB; with hot keys, at 1 GB of input CPU 786 -> 634 s, shuffle 3.79 -> 3.79 GB, spill 1.57 -> 1.57 GB, read 1.06 -> 1.06 GB, longest task 41 -> 23 s, peak JVM execution memory of a task 159 -> 134 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,34 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, str]):
+    """Give some settings other values while a block runs."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def small_join_tasks(spark: SparkSession):
+    """Let the shuffled joins that run in a block hold little in each task.
+
+    * The small side is hashed instead of sorting both, so that a task holds its part of a
+      dimension and not its part of the purchases. Spark decides once it knows the sizes: no
+      partition of that side may be larger than partitions are meant to be.
+    * Partitions of more than twice the usual size, as frequent articles make them, are split.
+      What follows the join in the same task, such as an aggregation, holds less then, too.
+    """
+    factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    return changed_settings(spark, {
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"),
+        factor: str(min(2.0, float(spark.conf.get(factor))))})
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

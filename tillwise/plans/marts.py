@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import schemas
-from tillwise.config import checkpoint_root
+from tillwise.config import checkpoint_root, small_join_tasks
 from tillwise.functions.currency import check_target, convert_price_json, convert_price_map
 from tillwise.functions.customers import RETIRED, YOUNG, age_group, offer_flag
 from tillwise.functions.dates import as_date, month_bounds, shift_months
@@ -238,7 +238,8 @@ def history_from_features(features: DataFrame, shoppers: DataFrame, stored: bool
     mart = with_profile(features, shoppers)
     if not stored:
         checkpoint_root(mart.sparkSession)
-        mart = mart.checkpoint(eager=True)
+        with small_join_tasks(mart.sparkSession):
+            mart = mart.checkpoint(eager=True)
     mart = attach_prior_months(mart, None, 2)
     first = mart.select(F.min("part_date")).scalar()
     mart = consecutive_loyalty(mart, "prior_months", "part_date", first)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.config import changed_settings
 from tillwise.sources.files import clustered_for_partitions
 
 
@@ -53,23 +54,12 @@ def stage_table(df: DataFrame, schema: StructType, table: str,
     return create_table_as(conform(df, schema), table, partition_by)
 
 
-@contextmanager
-def _switched_off(spark: SparkSession, setting: str):
-    """Set ``setting`` to false while a block runs."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _partitions_from_folders(spark: SparkSession):
     """Let tables created in a block find their partitions by listing their folder.
 
     The catalog would otherwise hold each partition's path, which a new table name changes.
     """
-    return _switched_off(spark, _CATALOG_PARTITIONS)
+    return changed_settings(spark, {_CATALOG_PARTITIONS: "false"})
 
 
 def joins_within_buckets(spark: SparkSession):
@@ -78,7 +68,7 @@ def joins_within_buckets(spark: SparkSession):
     For columns of which no value holds a large share of the rows, such as the customer of
     customer-months: all rows of a value meet in one task.
     """
-    return _switched_off(spark, _ALL_JOIN_KEYS)
+    return changed_settings(spark, {_ALL_JOIN_KEYS: "false"})
 
 
 def create_table_as(df: DataFrame, table: str, partition_by: list[str] | None = None,
