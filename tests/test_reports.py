@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from tillwise import cli
+from tillwise.config import changed_settings
 from tillwise.operators import mart_state
 from tillwise.plans import customer_mix, drill_down, full_load, late_purchases, marts, profiling, refresh, reports, text_jobs
 from tillwise.sources import catalog
@@ -177,27 +178,36 @@ def test_full_load_counts_every_relation_and_stores_the_history_mart(spark, work
     assert {t.name for t in spark.catalog.listTables(db)} == {"stg_transactions", "stg_customers", "stg_articles", "dm_transactions_by_month"}
 
 
-def test_full_load_shuffles_only_shoppers_to_join_its_intermediate_results(spark, workdir, monkeypatch):
+def _plans_of_full_load(spark, workdir, monkeypatch):
+    """Plans of the tables that a full load stores, where no table is small enough for a broadcast."""
     plans, create = {}, catalog.create_table_as
 
     def watched(df, table, *args, **named):
-        plans[table.split(".")[1]] = df._jdf.queryExecution().executedPlan().toString()
+        name = table.split(".")[1].partition("__")[0]
+        if name == "features":
+            df.collect()  # how a join runs is decided meanwhile
+        plans[name] = df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
         return create(df, table, *args, **named)
 
     monkeypatch.setattr(catalog, "create_table_as", watched)
     db = catalog.ensure_database(spark, f"load_{uuid.uuid4().hex[:8]}", f"{workdir}/db")
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         full_load.run_full_load(fx.purchases(spark), fx.shoppers(spark), fx.articles(spark), db)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    mart = plans["dm_transactions_by_month"]
+    return plans
+
+
+def test_full_load_shuffles_only_shoppers_to_join_its_intermediate_results(spark, workdir, monkeypatch):
+    mart = _plans_of_full_load(spark, workdir, monkeypatch)["dm_transactions_by_month"]
     # The plan lists its subquery, too: each holds three joins and one table of shoppers.
     assert mart.count("SortMergeJoin") == 3 * mart.count(".stg_customers[") > 0
     assert mart.count("Exchange hashpartitioning") == mart.count(".stg_customers[")
 
 
+def test_full_load_does_not_sort_purchases_to_find_their_articles(spark, workdir, monkeypatch):
+    features = _plans_of_full_load(spark, workdir, monkeypatch)["features"]
+    assert "ShuffledHashJoin" in features and "SortMergeJoin" not in features
+
+
 @pytest.mark.parametrize("price", ["decimal(38,16)", "double"])
 def test_values_before_and_after_a_delivery_come_from_the_same_states(spark, workdir, price):
     rows = marts.kept_rows(fx.purchases(spark), fx.articles(spark)).withColumn("price", F.col("price").cast(price))

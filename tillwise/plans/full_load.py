@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schemas
-from tillwise.config import scratch_path
+from tillwise.config import scratch_path, small_join_tasks
 from tillwise.functions.dates import month_end
 from tillwise.operators.month_features import thirds_features
 from tillwise.plans.marts import history_from_features, marked_rows
@@ -45,7 +45,8 @@ def run_full_load(purchases: DataFrame, shoppers: DataFrame, articles: DataFrame
         table = f"{database}.features__{uuid.uuid4().hex[:12]}"
         views.callback(spark.sql, f"DROP TABLE IF EXISTS {table}")
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        features = catalog.create_table_as(thirds_features(rows, null_prices="first"), table, buckets=("customer_id", buckets))
+        with small_join_tasks(spark):
+            features = catalog.create_table_as(thirds_features(rows, null_prices="first"), table, buckets=("customer_id", buckets))
         for name, columns in FEATURES.items():
             held = features.where(F.col("known_rows") > 0) if name.startswith("mv_aggregated") else features
             named(held.select(*KEYS, *columns), name)
