@@ -225,8 +225,9 @@ def _joins_at_checkpoints(spark, monkeypatch, build):
     return [(plan.count("ShuffledHashJoin"), plan.count("SortMergeJoin")) for plan in plans]
 
 
-def test_history_does_not_sort_purchases_to_find_their_articles(spark, inputs, monkeypatch):
-    joins = _joins_at_checkpoints(spark, monkeypatch, lambda: marts.mart_history(*inputs))
+@pytest.mark.parametrize("build", [marts.mart_history, marts.history_and_observed])
+def test_history_does_not_sort_purchases_to_find_their_articles(spark, inputs, monkeypatch, build):
+    joins = _joins_at_checkpoints(spark, monkeypatch, lambda: build(*inputs))
     assert len(joins) == 1 and joins[0][0] > 0 == joins[0][1]
 
 
